@@ -44,11 +44,11 @@ def read_split(spark: SparkSession, path: str, split: str | None = None) -> Data
     return df if split is None else df.where(df.split == split)
 
 
-def prepared_split(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """The split of ``data_dir``'s ratings, written once and reused by later jobs.
+def prepared_split_path(spark: SparkSession, data_dir: str, **params) -> str:
+    """Folder of the split of ``data_dir``'s ratings, written once and reused by later jobs.
 
-    The output folder is named by a digest of the input files and parameters,
-    so a changed input or parameter gets its own folder and a finished split is
+    The folder is named by a digest of the input files and parameters, so a
+    changed input or parameter gets its own folder and a finished split is
     never recomputed.
     """
     opts = {**SPLIT_DEFAULTS, **params}
@@ -57,7 +57,12 @@ def prepared_split(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     out = S.work_dir(spark, "splits", tag)
     if not S.path_exists(spark, out + "/_SUCCESS"):
         run_split_job(spark, src, out, **opts)
-    return read_split(spark, out)
+    return out
+
+
+def prepared_split(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """The split rows of ``data_dir`` (see :func:`prepared_split_path`)."""
+    return read_split(spark, prepared_split_path(spark, data_dir, **params))
 
 
 def _ratings(spark, data_dir):

@@ -94,6 +94,19 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Text of a small file written by :func:`write_marker`."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return str(data)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Short digest of a dataset's file listing (names, sizes, times)."""
     import hashlib

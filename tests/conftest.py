@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 
@@ -34,6 +35,8 @@ def duck(data_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

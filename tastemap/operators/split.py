@@ -146,9 +146,25 @@ def split_ratings(
     weights: tuple[float, float, float] = (0.6, 0.2, 0.2),
 ) -> DataFrame:
     """All split rows with a ``split`` column ('train', 'validation', 'test')."""
+    return split_cohort_rows(chosen_user_rows(ratings, min_item, min_user, fraction, seed, weights))
+
+
+def chosen_user_rows(
+    ratings: DataFrame,
+    min_item: int = 20,
+    min_user: int = 20,
+    fraction: float = 0.5,
+    seed: int = DEFAULT_SEED,
+    weights: tuple[float, float, float] = (0.6, 0.2, 0.2),
+) -> DataFrame:
+    """All raw rows of the chosen users, with their cohort (steps 1-3 of the recipe)."""
     ratings = ratings.select(*RATING_COLS)
     cohorts = split_users(sampled_user_ratings(ratings, min_item, min_user, fraction, seed), weights, seed)
-    rows = cohort_ratings(ratings, cohorts)
+    return cohort_ratings(ratings, cohorts)
+
+
+def split_cohort_rows(rows: DataFrame) -> DataFrame:
+    """Steps 4-5 of the recipe over the chosen users' rows (read twice: persist them first)."""
     holdout = parity_holdout(user_row_number(rows))
     train = merge_train(rows, holdout)
     heldout = warm_item_filter(holdout, train)

@@ -33,8 +33,12 @@ def run_split_job(
     Returns the written dataset, read back.
     """
     S.ensure_checkpoint_dir(spark)
-    rows = SP.split_ratings(read_ratings(spark, ratings_path), min_item, min_user, fraction, seed)
-    overwrite_parquet(rows, out_path, partition_by=["split"])
+    chosen = SP.chosen_user_rows(read_ratings(spark, ratings_path), min_item, min_user, fraction, seed)
+    chosen = chosen.where(chosen.rating.isNotNull() & chosen.item_id.isNotNull()).persist()
+    try:
+        overwrite_parquet(SP.split_cohort_rows(chosen), out_path, partition_by=["split"])
+    finally:
+        chosen.unpersist()
     return read_split(spark, out_path)
 
 
@@ -52,14 +56,18 @@ def prepared_split_path(spark: SparkSession, data_dir: str, **params) -> str:
     never recomputed.
     """
     opts = {**SPLIT_DEFAULTS, **params}
-    src = table_path(data_dir, "ratings")
-    tag = S.input_fingerprint(spark, src) + "-" + "-".join(f"{k}{v}" for k, v in sorted(opts.items()))
-    out = S.work_dir(spark, "splits", tag)
+    out = _split_folder(spark, data_dir, opts)
     if not S.path_exists(spark, out + "/_SUCCESS"):
-        run_split_job(spark, src, out, **opts)
+        run_split_job(spark, table_path(data_dir, "ratings"), out, **opts)
     return out
 
 
+def _split_folder(spark: SparkSession, data_dir: str, opts: dict) -> str:
+    src = table_path(data_dir, "ratings")
+    tag = S.input_fingerprint(spark, src) + "-" + "-".join(f"{k}{v}" for k, v in sorted(opts.items()))
+    return S.work_dir(spark, "splits", tag)
+
+
 def prepared_split(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The split rows of ``data_dir`` (see :func:`prepared_split_path`)."""
     return read_split(spark, prepared_split_path(spark, data_dir, **params))
@@ -70,10 +78,12 @@ def _ratings(spark, data_dir):
 
 
 def split_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the split job on ``data_dir`` and return the written rows with their split."""
+    """Run the split job on ``data_dir`` (replacing earlier output) and return the written rows.
+
+    It writes to the folder later jobs read, so they reuse this split.
+    """
     src = table_path(data_dir, "ratings")
-    out = S.work_dir(spark, "split_ratings", S.input_fingerprint(spark, src))
-    return run_split_job(spark, src, out, **SPLIT_DEFAULTS)
+    return run_split_job(spark, src, _split_folder(spark, data_dir, SPLIT_DEFAULTS), **SPLIT_DEFAULTS)
 
 
 def drop_null_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,17 @@ def _parent_of_checkpoint(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[0]
 
 
+#: Session setting naming the shared folder for tables the jobs write (optional).
+WORK_ROOT_CONF = "spark.tastemap.workRoot"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint location for tables a job writes."""
-    root = ensure_checkpoint_dir(spark)
-    return "/".join([root.rstrip("/"), "tastemap-work", *parts])
+    """A folder for tables a job writes: ``spark.tastemap.workRoot`` if set, else
+    ``tastemap-work`` under the shared checkpoint location."""
+    root = spark.conf.get(WORK_ROOT_CONF, None)
+    if not root:
+        root = ensure_checkpoint_dir(spark).rstrip("/") + "/tastemap-work"
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap import session as S
 from tastemap.functions.vectors import dot_const
 from tastemap.operators.ranking import top_k_per_group
 from tastemap.operators.scoring import top_k_scores
@@ -137,6 +138,7 @@ def approx_neighbors(
     from pyspark.ml.functions import array_to_vector
 
     spark = z.sparkSession
+    S.ship_package(spark)
     n = z.count()
     c = n_clusters or max(1, int(math.sqrt(n)))
     vec = z.select("item_id", "z", array_to_vector("z").alias("v"))

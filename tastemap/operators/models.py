@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap import session as S
 from tastemap.operators.factors import id_index
 from tastemap.operators.scoring import top_k_scores
 
@@ -138,6 +139,7 @@ def _half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: in
     are accumulated as d(d+1)/2 + d column sums (partial aggregation, so a hot
     key costs one partial row per task), then solved in batches with numpy.
     """
+    S.ship_package(obs.sparkSession)
     y = F.col("_y")
     joined = obs.join(other.select(F.col("id").alias(other_key), F.col("features").alias("_y")), other_key)
     cells = [(a, b) for a in range(d) for b in range(a, d)]

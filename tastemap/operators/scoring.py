@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap import session as S
 from tastemap.operators.ranking import top_k_per_group
 
 #: Largest catalogue matrix (bytes, as float64) sent to every executor at once.
@@ -136,6 +137,7 @@ def top_k_scores(
     Output: (user_id, pos, item_id, score), ``user_id`` being the query id.
     """
     spark = queries.sparkSession
+    S.ship_package(spark)
     dims_row = catalogue.select(F.max(F.size("features")).alias("d")).first()
     dims = int(dims_row.d or 0)
     q = queries.select(F.col(query_id).alias("key"), "features")

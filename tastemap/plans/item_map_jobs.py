@@ -4,6 +4,7 @@ that space separate well-rated from poorly rated items?"""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap import session as S
 from tastemap.operators import item_map as IM
@@ -105,3 +106,18 @@ ranked AS (
 SELECT r.item_id, r.pos, r.neighbor_id, r.distance, c1.rating_class = c2.rating_class AS same_class
 FROM ranked r JOIN cls c1 ON c1.item_id = r.item_id JOIN cls c2 ON c2.item_id = r.neighbor_id
 """
+
+
+def tsne_layout_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2-D neighbour-preserving layout (tsne1, tsne2) of the mapped items with their rating class."""
+    from tastemap.operators.layout import layout
+
+    S.ensure_checkpoint_dir(spark)
+    fwr = _fwr(spark, data_dir)
+    z = IM.standardize(fwr).checkpoint()
+    proj, _ = IM.pca_project(z)
+    near = IM.nearest_neighbors(z, IM.round_rating(fwr), 10).select("item_id", "neighbor_id", "distance")
+    coords = layout(proj.select("item_id", F.col("pc1").alias("x"), F.col("pc2").alias("y")), near.checkpoint())
+    return IM.round_rating(fwr).join(coords, "item_id").select(
+        "item_id", "rating_class", F.col("x").alias("tsne1"), F.col("y").alias("tsne2")
+    )

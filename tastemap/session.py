@@ -133,3 +133,40 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return digest.hexdigest()[:16]
 
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Stages that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    unpickle functions defined in this package.  The package is zipped, written
+    to the shared work folder and added with ``addPyFile``, so workers need no
+    separate installation.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = work_dir(spark, "pyfiles", f"{key}-{uuid.uuid4().hex[:8]}", "tastemap.zip")
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

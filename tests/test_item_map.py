@@ -74,3 +74,27 @@ def test_approx_neighbors_recall(spark, odd):
     assert all(a != b for a, b in pairs)
     correct = sum(1 for r in got if r.distance <= kth[r.item_id] + 1e-12)
     assert correct / sum(want.values()) >= 0.9
+
+
+def test_layout_keeps_neighbours_better_than_pca(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = P.tsne_layout_table(spark, d).collect()
+    truth = {}
+    for r in P.factor_neighbors_table(spark, d).collect():
+        truth.setdefault(r.item_id, set()).add(r.neighbor_id)
+    pca = {r.item_id: (r.pc1, r.pc2) for r in P.pca_project_table(spark, d).collect()}
+
+    def kept(emb):
+        ids = list(emb)
+        m = np.array([emb[i] for i in ids], dtype=float)
+        hits = 0
+        for a, i in enumerate(ids):
+            d2 = ((m - m[a]) ** 2).sum(1)
+            d2[a] = np.inf
+            hits += len({ids[j] for j in np.argsort(d2)[:10]} & truth[i])
+        return hits / (10 * len(ids))
+
+    layout = {r.item_id: (r.tsne1, r.tsne2) for r in rows}
+    assert set(layout) == set(pca)
+    assert all(np.isfinite(v).all() for v in layout.values())
+    assert kept(layout) > kept(pca)

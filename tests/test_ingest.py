@@ -75,3 +75,12 @@ def test_upsert_prefers_landed_on_equal_ts(spark):
     d = {(r.user_id, r.item_id): (r.rating, r.n_rows) for r in ST.dedupe_ratings(store).collect()}
     assert d == {(1, 1): (4.0, 2), (2, 2): (1.0, 1)}
     _ = F
+
+
+def test_upsert_rerun_changes_nothing(spark, odd):
+    root = S.fresh_dir(spark, "store-test")
+    lines = os.path.join(odd, "rating_lines.parquet")
+    seed = os.path.join(odd, "ratings.parquet")
+    first = sorted(map(tuple, P.run_upsert(spark, root, lines, seed).select("user_id", "item_id", "rating", "ts").collect()), key=repr)
+    again = sorted(map(tuple, P.run_upsert(spark, root, lines, seed).select("user_id", "item_id", "rating", "ts").collect()), key=repr)
+    assert first == again

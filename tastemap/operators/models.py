@@ -154,18 +154,27 @@ def als_from_start(train: DataFrame, item_vectors: DataFrame, lam: float = 0.01,
 
     Uses the train rows whose item has a starting vector; each sweep solves all
     user vectors, then all item vectors, with weighted regularisation
-    lam * (row count).  Factor tables are checkpointed after every half-sweep
-    to keep the lineage short.  Output: (kind, id, features ARRAY<DOUBLE>).
+    lam * (row count).  Factor tables are written to a folder of the run after
+    every half-sweep to keep the lineage short.  Output: (kind, id, features ARRAY<DOUBLE>).
     """
     start = item_vectors.select(F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("features"))
     obs = train.select("user_id", "item_id", "rating").join(start.select(F.col("id").alias("item_id")), "item_id", "left_semi")
     row = start.select(F.max(F.size("features")).alias("d")).first()
     d = int(row.d or 0)
+    spark = train.sparkSession
+    root = S.fresh_dir(spark, "als-sweeps")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        # a written table cuts lineage and gives the next half-sweep a fresh, small plan
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    obs = saved(obs, "observations")
     items = start.join(obs.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
     users = None
-    for _ in range(sweeps):
-        users = _half_step(obs, "user_id", items, "item_id", d, lam).checkpoint()
-        items = _half_step(obs, "item_id", users, "user_id", d, lam).checkpoint()
+    for n in range(sweeps):
+        users = saved(_half_step(obs, "user_id", items, "item_id", d, lam), f"users-{n:03d}")
+        items = saved(_half_step(obs, "item_id", users, "user_id", d, lam), f"items-{n:03d}")
     return users.select(F.lit("user").alias("kind"), "id", "features").unionByName(
         items.select(F.lit("item").alias("kind"), "id", "features")
     )

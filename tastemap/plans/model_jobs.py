@@ -88,13 +88,18 @@ class ExplicitTuning:
         self.cells = [(r, g) for r in ranks for g in regs]
         self.iterations = iterations
         self.train = _read_part(spark, train_path, "train").persist()
-        self.val = _read_part(spark, val_path, "validation")
-        self.test = _read_part(spark, test_path, "test")
+        self.val = M.user_top_k(_read_part(spark, val_path, "validation"), k).persist()
+        self.test = M.user_top_k(_read_part(spark, test_path, "test"), k).persist()
         self.index = FA.id_index(self.train).persist()
         self.log = TrialLog(spark, f"{self.out_dir}/trials")
 
-    def score(self, model: MO.FactorModel, heldout: DataFrame) -> dict:
-        truth = M.user_top_k(heldout, self.k)
+    def close(self) -> None:
+        """Release the inputs persisted for the trials."""
+        for df in (self.train, self.val, self.test, self.index):
+            df.unpersist()
+
+    def score(self, model: MO.FactorModel, truth: DataFrame) -> dict:
+        """Precision, MAP and NDCG at k of the model's lists against top-k truth rows."""
         recs = MO.recommend(model, truth.select("user_id").distinct(), self.k)
         per_user = M.score_lists(recs, truth, self.k)
         return _first_row(M.mean_scores(per_user, ["split"]))
@@ -167,6 +172,11 @@ class ImplicitTuning:
         self.relevant = FA.relevant_items(FA.relevant_interactions(heldout, self.index), self.index).persist()
         self.log = TrialLog(spark, f"{self.out_dir}/trials")
 
+    def close(self) -> None:
+        """Release the inputs persisted for the trials."""
+        for df in (self.train, self.index, self.interactions, self.relevant):
+            df.unpersist()
+
     def score(self, model: MO.FactorModel, split: str) -> dict:
         rel = self.relevant.where(F.col("split") == split)
         lists = MO.recommend(model, rel.select("user_id").distinct(), self.k, exclude=self.train)
@@ -292,27 +302,36 @@ def implicit_recommend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.recommend(model, users, K, exclude=train)
 
 
+def _closing(job, work):
+    try:
+        return work(job)
+    finally:
+        job.close()
+
+
 def als_trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One explicit trial (rank 10, reg 0.01) scored on validation."""
-    t = _explicit(spark, data_dir)
-    if not t.log.done(10, 0.01):
-        t.log.record(10, 0.01, t.trial(10, 0.01))
-    return t.log.metrics([(10, 0.01)]).select("rank", "reg", "n_users", "precision", "map", "ndcg", "fit_seconds")
+    def work(t):
+        if not t.log.done(10, 0.01):
+            t.log.record(10, 0.01, t.trial(10, 0.01))
+        return t.log.metrics([(10, 0.01)]).select("rank", "reg", "n_users", "precision", "map", "ndcg", "fit_seconds")
+
+    return _closing(_explicit(spark, data_dir), work)
 
 
 def als_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _explicit(spark, data_dir).grid().select(
+    return _closing(_explicit(spark, data_dir), lambda t: t.grid().select(
         "rank", "reg", "n_users", "precision", "map", "ndcg", "fit_seconds", "objective", "is_best"
-    )
+    ))
 
 
 def implicit_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _implicit(spark, data_dir).grid()
+    return _closing(_implicit(spark, data_dir), lambda t: t.grid())
 
 
 def final_test_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = _explicit(spark, data_dir).test_score()
-    i = _implicit(spark, data_dir).test_score()
+    e = _closing(_explicit(spark, data_dir), lambda t: t.test_score())
+    i = _closing(_implicit(spark, data_dir), lambda t: t.test_score())
     rows = []
     if e:
         rows.append(("als", e["rank"], e["reg"], e["n_users"], e["precision"], e["map"], e["ndcg"]))
@@ -324,19 +343,19 @@ def final_test_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_tuning_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _explicit(spark, data_dir).report()
+    return _closing(_explicit(spark, data_dir), lambda t: t.report())
 
 
 def implicit_tuning_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _implicit(spark, data_dir).report()
+    return _closing(_implicit(spark, data_dir), lambda t: t.report())
 
 
 def fit_timing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit seconds of every explicit and implicit grid trial, beside its metrics."""
-    e = _explicit(spark, data_dir).grid().select(
+    e = _closing(_explicit(spark, data_dir), lambda t: t.grid()).select(
         F.lit("als").alias("model"), "rank", "reg", "fit_seconds", "precision"
     )
-    i = _implicit(spark, data_dir).grid().select(
+    i = _closing(_implicit(spark, data_dir), lambda t: t.grid()).select(
         F.lit("implicit").alias("model"), "rank", "reg", "fit_seconds", "precision"
     )
     return e.unionByName(i)

@@ -201,3 +201,8 @@ def approx_neighbors(
     )
     best = top_k_per_group(cand, ["item_id"], [F.asc("distance"), F.asc("neighbor_id")], k)
     return best.select("item_id", "neighbor_id", "distance")
+
+
+def factor_array(columns: DataFrame, dims: int = 10, prefix: str = "f") -> DataFrame:
+    """Gather f0..f{dims-1} back into one ``features`` array (inverse of :func:`factor_columns`)."""
+    return columns.select("item_id", F.array(*[F.col(f"{prefix}{d}") for d in range(dims)]).alias("features"))

@@ -98,3 +98,11 @@ def test_layout_keeps_neighbours_better_than_pca(spark):
     assert set(layout) == set(pca)
     assert all(np.isfinite(v).all() for v in layout.values())
     assert kept(layout) > kept(pca)
+
+
+def test_factor_columns_round_trip(spark, odd):
+    from tastemap.sources.tables import read_table
+    vec = read_table(spark, odd, "item_vectors")
+    back = IM.factor_array(IM.factor_columns(vec, 10), 10)
+    assert back.exceptAll(vec.select("item_id", "features")).count() == 0
+    assert vec.select("item_id", "features").exceptAll(back).count() == 0

@@ -55,3 +55,12 @@ def test_metrics_hand_cases(spark):
     assert abs(got[3].precision - 0.2) < 1e-9 and abs(got[3].ap - 0.1) < 1e-9 and abs(got[3].ndcg - 0.213986) < 1e-6
     mean = M.mean_scores(M.score_lists(r, t, 5), ["split"]).collect()[0]
     assert abs(mean.precision - 0.266667) < 1e-6 and abs(mean.map - 0.285185) < 1e-6 and abs(mean.ndcg - 0.434919) < 1e-6
+
+
+def test_sql_text_gives_the_same_list(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    from tastemap.plans.splitting import prepared_split
+    train = prepared_split(spark, d).where("split = 'train'")
+    a = sorted(map(tuple, PO.popularity_top_k(train, 50).collect()))
+    b = sorted(map(tuple, PO.popularity_top_k_sql(train, 50).collect()))
+    assert a == b and len(a) == 50

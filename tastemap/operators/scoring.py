@@ -41,26 +41,28 @@ def _catalogue_blocks(items: DataFrame, id_col: str, dims: int, limit: int):
         yield ids, mat, blocks
 
 
-def _top_rows(scores: np.ndarray, ids: np.ndarray, k: int, descending: bool):
-    """Row-wise top-k with ties broken by ascending id (ids are sorted ascending)."""
-    out = []
-    for r in range(scores.shape[0]):
-        s = scores[r]
-        valid = np.isfinite(s)
-        cnt = int(valid.sum())
-        if cnt == 0:
-            out.append((np.empty(0, dtype=np.int64), np.empty(0)))
-            continue
-        key = -s if descending else s
-        key = np.where(valid, key, np.inf)
-        if cnt > k:
-            kth = np.partition(key, k - 1)[k - 1]
-            cand = np.nonzero(key <= kth)[0]
-        else:
-            cand = np.nonzero(valid)[0]
-        order = cand[np.lexsort((cand, key[cand]))][: min(k, cnt)]
-        out.append((order, s[order]))
-    return out
+def _top_rows(scores: np.ndarray, k: int, descending: bool):
+    """Row-wise top-k of a score block, ties broken by ascending column (= ascending id).
+
+    Non-finite scores (removed items) never qualify.  Returns flat arrays
+    (row, column, rank) for all kept cells, ranks starting at 1.
+    """
+    key = -scores if descending else scores.copy()
+    key[~np.isfinite(key)] = np.inf
+    n = key.shape[1]
+    if n > k:
+        kth = np.partition(key, k - 1, axis=1)[:, k - 1]
+        mask = (key <= kth[:, None]) & np.isfinite(key)
+    else:
+        mask = np.isfinite(key)
+    rows, cols = np.nonzero(mask)
+    order = np.lexsort((cols, key[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    start = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
+    counts = np.diff(np.r_[start, len(rows)])
+    rank = np.arange(len(rows)) - np.repeat(start, counts) + 1
+    keep = rank <= k
+    return rows[keep], cols[keep], rank[keep]
 
 
 def _score_fn(ids, mat, k, metric, seen_col, self_col):
@@ -97,15 +99,12 @@ def _score_fn(ids, mat, k, metric, seen_col, self_col):
                     ok = (p3 < n_items)
                     ok[ok] = catalogue_ids[p3[ok]] == me[ok]
                     sc[np.nonzero(ok)[0], p3[ok]] = np.nan
-                tops = _top_rows(sc, catalogue_ids, k, descending=(metric == "dot"))
-                for r, (idx, vals) in enumerate(tops):
-                    m = len(idx)
-                    if m == 0:
-                        continue
-                    rows_u.append(np.full(m, users[lo + r], dtype=np.int64))
-                    rows_p.append(np.arange(1, m + 1, dtype=np.int32))
-                    rows_i.append(catalogue_ids[idx])
-                    rows_s.append(vals.astype(np.float64))
+                r_idx, c_idx, rank = _top_rows(sc, k, descending=(metric == "dot"))
+                if len(r_idx):
+                    rows_u.append(users[lo + r_idx])
+                    rows_p.append(rank.astype(np.int32))
+                    rows_i.append(catalogue_ids[c_idx])
+                    rows_s.append(sc[r_idx, c_idx].astype(np.float64))
             if rows_u:
                 yield pd.DataFrame({
                     "user_id": np.concatenate(rows_u),

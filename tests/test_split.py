@@ -79,3 +79,11 @@ def test_split_is_disjoint_and_warm(spark):
     assert users.where("n > 1").count() == 0
     train_items = s.where("split = 'train'").select("item_id").distinct()
     assert s.where("split <> 'train'").join(train_items, "item_id", "left_anti").count() == 0
+
+
+def test_split_is_the_same_under_any_partitioning(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ratings = spark.read.parquet(os.path.join(d, "ratings.parquet"))
+    a = SP.split_ratings(ratings.repartition(3)).exceptAll(SP.split_ratings(ratings.repartition(13, "item_id")))
+    b = SP.split_ratings(ratings.repartition(13, "item_id")).exceptAll(SP.split_ratings(ratings.repartition(3)))
+    assert a.count() == 0 and b.count() == 0

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm import language_models, toxic_passages, window_packing
+from tastemap.llm import (
+    credential_formats,
+    histogram_sharding,
+    language_models,
+    license_templates,
+    near_duplicates,
+    spot_signatures,
+    string_tiling,
+    toxic_passages,
+    window_packing,
+)
 from tastemap.llm.common import fold
 from tastemap.sources.tables import read_table
 
@@ -37,3 +47,43 @@ def packed_windows_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = window_packing.pack_windows(read_table(spark, data_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_groups_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the share of the item found."""
+    return string_tiling.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def _listed(spans: str):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def document_secrets_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document as kind:start:end, with counts of the fixed patterns."""
+    found = credential_formats.find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in credential_formats.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def document_shards_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes."""
+    placed = histogram_sharding.shard_by_bytes(read_table(spark, data_dir, "documents"))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return placed.select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return spot_signatures.fingerprints_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    found = license_templates.find_licenses(read_table(spark, data_dir, "documents"))
+    starts, named = F.transform("places", lambda p: p.start), F.transform("places", lambda p: p.label)
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")

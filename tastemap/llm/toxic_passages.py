@@ -26,6 +26,8 @@ MAX_LEXICON = 50_000
 PRIOR, STEMS = 60.0, (6, 5, 4)
 #: Standard errors by which a log-odds must exceed 0 to enter the lexicon; its score is the odds less two of them.
 MIN_Z = 2.5
+#: Least score of a term: it doubles the odds. Common words fall below, though toxic texts may be longer.
+MIN_ODDS = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -145,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     odds = F.log(a / (n1 + PRIOR - a)) - F.log(b / (n0 + PRIOR - b))
     error = F.sqrt(1 / a + 1 / b)
     found = counts.where("a > 1").select("term", (odds - 2 * error).alias("odds"), (odds / error).alias("z"))
-    found = found.where(F.col("z") > MIN_Z).orderBy(F.desc("z"), "term").limit(MAX_LEXICON)
+    found = found.where((F.col("z") > MIN_Z) & (F.col("odds") > MIN_ODDS)).orderBy(F.desc("z"), "term").limit(MAX_LEXICON)
     model = ToxicityModel({r.term: r.odds for r in found.collect()})
     return _calibrate(model, texts, id_col, text_col)
 

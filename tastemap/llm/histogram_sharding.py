@@ -29,9 +29,11 @@ def _probe(marks: DataFrame, key: str, targets: dict[int, float], low: int, high
     while spans:
         intervals = sorted(set(spans.values()))
         col = F.col(key)
-        cell = F.coalesce(*(F.when(col.between(a, b), F.struct(F.lit(i).alias("i"), F.expr(f"({key} - {a}L) div {-(-(b - a + 1) // PROBES)}L").alias("cell"))) for i, (a, b, _) in enumerate(intervals)))
+        known = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"), F.lit(-(-(b - a + 1) // PROBES)).cast("long").alias("step")) for i, (a, b, _) in enumerate(intervals)))
+        own = marks.select("size", key, F.get(F.filter(known, lambda x: F.col(key).between(x.a, x.b)), F.lit(0)).alias("own")).where("own is not null")
+        cell = F.struct(F.col("own.i").alias("i"), F.expr(f"({key} - own.a) div own.step").alias("cell"))
         counts: dict[int, list] = {}
-        for r in marks.select(cell.alias("c"), "size").where("c is not null").groupBy("c").agg(F.sum("size").alias("n")).collect():
+        for r in own.select(cell.alias("c"), "size").groupBy("c").agg(F.sum("size").alias("n")).collect():
             counts.setdefault(r.c.i, []).append((r.c.cell, r.n))
         following = {}
         for target, span in spans.items():
@@ -56,17 +58,23 @@ def _probe(marks: DataFrame, key: str, targets: dict[int, float], low: int, high
 
 def _splitters(marks: DataFrame, parts: int) -> list[tuple[int, int | None]]:
     """Keys (hash, id) at which each part but the first begins; no id means before all of that hash."""
-    whole = marks.agg(F.sum("size").alias("bytes"), F.min("id").alias("low"), F.max("id").alias("high")).first()
+    whole = marks.agg(F.sum("size").alias("bytes")).first()
     if not whole.bytes:
         return []
     targets = {i: whole.bytes * i / parts for i in range(1, parts)}
     error = TOLERANCE * whole.bytes / parts
     done, inside = _probe(marks, "hash", targets, 0, (1 << 62) - 1, 0, error)
     found = {i: (key, None) for i, key in done.items()}
-    for value, below in set(inside.values()):
-        own = {i: targets[i] for i, at in inside.items() if at == (value, below)}
-        cuts, single = _probe(marks.where(F.col("hash") == value), "id", own, whole.low, whole.high, below, error)
-        found |= {i: (value, key) for i, key in cuts.items()} | {i: (value, key) for i, (key, _) in single.items()}
+    values = sorted({value for value, _ in inside.values()})
+    groups = marks.where(F.col("hash").isin(values)).groupBy("hash").agg(F.count("*").alias("rows"), F.sum("size").alias("size"), F.min("id").alias("low"), F.max("id").alias("high"))
+    for group in groups.collect() if values else []:
+        own = {i: targets[i] for i, (value, _) in inside.items() if value == group.hash}
+        below = next(total for value, total in inside.values() if value == group.hash)
+        if group.rows == 1:  # the part begins on the nearer side of this row
+            found |= {i: (group.hash + (2 * (target - below) > group.size), None) for i, target in own.items()}
+            continue
+        cuts, single = _probe(marks.where(F.col("hash") == group.hash), "id", own, group.low, group.high, below, error)
+        found |= {i: (group.hash, key) for i, key in cuts.items()} | {i: (group.hash, key) for i, (key, _) in single.items()}
     return [found[i] for i in sorted(found)]
 
 
@@ -94,7 +102,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
     for r in sorted(counts, key=lambda r: r.part):
         first[r.part] = seen.get(r.part // RANGES, 0)
         seen[r.part // RANGES] = first[r.part] + r.n
-    offset = F.coalesce(*(F.when(F.col("_part") == p, F.lit(n).cast("long")) for p, n in first.items()), F.lit(0).cast("long"))
+    offset = F.coalesce(F.get(F.array(*(F.lit(first.get(p, 0)).cast("long") for p in range(len(cuts) + 1))), F.col("_part")), F.lit(0).cast("long"))
     placed = docs.withColumns({"size": size, "_hash": hashed, "_part": part(hashed, F.col(id_col).cast("long"))})
     row = F.row_number().over(Window.partitionBy("_part").orderBy("_hash", id_col)) - 1
     out = placed.withColumn("slot", row + offset).withColumn("shard", F.floor(F.col("_part") / RANGES).cast("int"))

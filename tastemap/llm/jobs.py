@@ -16,6 +16,7 @@ from tastemap.llm import (
     spot_signatures,
     string_tiling,
     toxic_passages,
+    warc_index,
     window_packing,
 )
 from tastemap.llm.common import fold
@@ -87,3 +88,8 @@ def document_licenses_table(spark: SparkSession, data_dir: str) -> DataFrame:
     found = license_templates.find_licenses(read_table(spark, data_dir, "documents"))
     starts, named = F.transform("places", lambda p: p.start), F.transform("places", lambda p: p.label)
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def page_captures_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from WARC archives through their index."""
+    return warc_index.archive_round_trip(spark, read_table(spark, data_dir, "pages"))

@@ -144,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     counts = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     share = (F.col("a") + F.col("b")) / F.lit(n1 + n0) * PRIOR
     a, b = F.col("a") + share, F.col("b") + share
-    odds = F.log(a / (n1 + PRIOR - a)) - F.log(b / (n0 + PRIOR - b))
+    odds = F.log(a / (n1 + PRIOR + 1 - a)) - F.log(b / (n0 + PRIOR + 1 - b))
     error = F.sqrt(1 / a + 1 / b)
     found = counts.where("a > 1").select("term", (odds - 2 * error).alias("odds"), (odds / error).alias("z"))
     found = found.where((F.col("z") > MIN_Z) & (F.col("odds") > MIN_ODDS)).orderBy(F.desc("z"), "term").limit(MAX_LEXICON)

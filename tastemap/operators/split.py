@@ -133,7 +133,7 @@ def merge_train(cohort_rows: DataFrame, holdout: DataFrame) -> DataFrame:
 def warm_item_filter(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Held-out rows whose item occurs in ``train``."""
     kept = holdout.where(F.col("split") != "train")
-    items = train.select("item_id")
+    items = train.select("item_id").distinct()
     return kept.join(items, on="item_id", how="left_semi").select(*RATING_COLS, "split")
 
 

@@ -41,7 +41,7 @@ class TrialLog:
         self.root = root.rstrip("/")
 
     def path(self, rank: int, reg: float) -> str:
-        return f"{self.root}/trial-r{rank}-g{reg:.0e}"
+        return f"{self.root}/trial-r{rank}-g{float(reg)!r}"
 
     def done(self, rank: int, reg: float) -> bool:
         return S.path_exists(self.spark, self.path(rank, reg) + "/metrics/_SUCCESS")
@@ -353,10 +353,10 @@ def implicit_tuning_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_timing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit seconds of every explicit and implicit grid trial, beside its metrics."""
     e = _closing(_explicit(spark, data_dir), lambda t: t.grid()).select(
-        F.lit("als").alias("model"), "rank", "reg", "fit_seconds", "precision"
+        F.lit("als").alias("model"), "rank", "reg", "fit_seconds", "n_users", "precision", "map", "ndcg"
     )
     i = _closing(_implicit(spark, data_dir), lambda t: t.grid()).select(
-        F.lit("implicit").alias("model"), "rank", "reg", "fit_seconds", "precision"
+        F.lit("implicit").alias("model"), "rank", "reg", "fit_seconds", "n_users", "precision", "map", "ndcg"
     )
     return e.unionByName(i)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap import session as S
+from tastemap.plans.model_jobs import TrialLog
 from tastemap.operators import factors as FA
 from tastemap.operators import models as MO
 from tastemap.plans import model_jobs as MJ
@@ -159,3 +160,8 @@ def test_grid_resumes_and_picks_one_best(spark, small):
     assert len(ig) == 2 and sum(r.is_best for r in ig) == 1
     assert it.test_score()["rank"] == 2
     _ = F
+
+
+def test_trials_of_close_settings_are_kept_apart():
+    log = TrialLog(None, "runs")
+    assert len({log.path(10, reg) for reg in (0.01, 0.012, 0.014)}) == 3

@@ -9,6 +9,8 @@ so only the last window of a shard can stay short.
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -25,13 +27,19 @@ WINDOW = 2048
 SHARD_TOKENS, QUERY_TERMS, NEIGHBOURS = 3_000_000, 24, 16
 #: BM25's saturation and length parameters.
 K1, B = 1.2, 0.75
+#: Runs of letters, perhaps with one mark behind, that the tokenizer's model can take directly.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([.,;:!?]?)")
 PIECES = "id {}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 class Encoder:
     """Token ids of whole texts; each distinct run between blanks is encoded once.
 
-    This needs a tokenizer that drops white space and never joins what it parts.
+    This needs a tokenizer that drops white space, never joins what it parts, keeps
+    a run of letters together and parts it from a mark behind it.  Plain words skip
+    its normaliser and splitter, which take most of its time: both treat a letter
+    alike wherever it stands, so a table of letters does their work.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -39,17 +47,33 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end = Tokenizer.from_file(path), end_id
-        self._words, self._ids = WordRows(self._encode, WORD_CACHE), []
+        self._words = WordRows(self._encode, WORD_CACHE)
+        normal, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._letters = {ord(c): split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in LETTERS}
+        self._marks = {m: self._tokenizer.encode(m, add_special_tokens=False).ids for m in ["", *".,;:!?"]}
 
     def _encode(self, words: list[str]) -> np.ndarray:
         """Rows (start, length) into the flat id array."""
-        found = [e.ids for part in iter(lambda w=iter(words): list(islice(w, 5000)), []) for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
         if self._words.rows is None:
             self._flat = np.zeros(0, np.uint32)
-        start = len(self._flat)
-        self._flat = np.concatenate([self._flat, *(np.array(x, np.uint32) for x in found)]) if found else self._flat
-        return np.stack([start + np.cumsum(sizes) - sizes, sizes], axis=1)
+        tokenize, flat, rest = self._tokenizer.model.tokenize, [], []
+        rows = np.zeros((len(words), 2), np.int64)
+        for i, word in enumerate(words):
+            plain, start = PLAIN_WORD.fullmatch(word), len(flat)
+            if plain:
+                flat += [t.id for t in tokenize(plain[1].translate(self._letters))]
+                flat += self._marks[plain[2]]
+                rows[i] = start, len(flat) - start
+            else:
+                rest.append(i)
+        others = iter(rest)
+        while part := list(islice(others, 5000)):
+            for i, e in zip(part, self._tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
+                rows[i] = len(flat), len(e.ids)
+                flat += e.ids
+        rows[:, 0] += len(self._flat)
+        self._flat = np.concatenate([self._flat, np.array(flat, np.uint32)])
+        return rows
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         numbers, starts = self._words.number([t.replace("\n", " ").split(" ") for t in texts])
@@ -60,6 +84,12 @@ class Encoder:
         return [np.append(flat[ends[a] : ends[b]], np.uint32(self._end)).astype(np.uint32) for a, b in zip(starts, starts[1:], strict=False)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int) -> Encoder:
+    """The encoder of this Python process: later tasks find the words of earlier ones."""
+    return Encoder(path, end_id)
+
+
 def _shard_pieces(ids: list[np.ndarray], idf: np.ndarray):
     """Yield (document, start, length, sequence, offset) for one shard."""
     n, sizes = len(ids), np.fromiter(map(len, ids), np.int64, len(ids))
@@ -118,7 +148,7 @@ def pack_windows(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenize(batches):
-        encoder = Encoder(tokenizer_path, end_id)
+        encoder = shared_encoder(tokenizer_path, end_id)
         for part, texts in slices(batches):
             ids = encoder.encode(texts)
             small = [x.astype(np.uint16) if len(x) and x.max() < 65536 else x for x in ids]

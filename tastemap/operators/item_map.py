@@ -104,8 +104,8 @@ def explained_variance(spark, ratios) -> DataFrame:
 def nearest_neighbors(z: DataFrame, classes: DataFrame, k: int = 10) -> DataFrame:
     """Exact k nearest items (Euclidean on z, ties by id), with same-class flags.
 
-    The standardised catalogue is broadcast (size-checked) and each batch of
-    items is compared with all others inside one task; no pair table is built.
+    Batches of items are compared with blocks of the catalogue, and only the k
+    nearest of each block leave the task; no pair table is built.
     """
     feats = z.select("item_id", F.col("z").alias("features"))
     near = top_k_scores(

@@ -104,11 +104,13 @@ def list_hits(recs: DataFrame, truth_rows: DataFrame, k: int = 100,
     ).select(*group, "pos")
 
 
-def score_lists(recs: DataFrame, truth_rows: DataFrame, k: int = 100,
+def score_lists(recs: DataFrame, truth_rows: DataFrame, known: DataFrame, k: int = 100,
                 group: tuple[str, ...] = ("split", "user_id")) -> DataFrame:
-    """Per-user scores of per-user lists; only users with both a list and truth count."""
-    listed = recs.select("user_id").distinct()
-    users = truth_sizes(truth_rows, group).join(listed, on="user_id", how="left_semi")
+    """Per-user scores of per-user lists, over the users with truth whom the model knows.
+
+    ``known`` holds those users' ids; taking them from the lists would compute the lists twice.
+    """
+    users = truth_sizes(truth_rows, group).join(known.select("user_id"), on="user_id", how="left_semi")
     return per_user_scores(list_hits(recs, truth_rows, k, group), users, k, group)
 
 

@@ -3,7 +3,7 @@
 Spark ML's ALS needs 32-bit integer ids, so train ids are first mapped to dense
 indices (:func:`tastemap.operators.factors.id_index`) and factors are mapped
 back.  Recommendations are scored from the exported factors with the
-broadcast catalogue scorer, so every listed score equals the double-precision
+blockwise top-k scorer, so every listed score equals the double-precision
 dot product and ties go to the smaller item id.
 """
 

@@ -1,56 +1,41 @@
-"""Top-k scoring of users (or items) against a bounded catalogue.
-
-A top-k over every (user, item) pair must not be planned as a join of users
-with items.  Instead the catalogue, whose size is checked first, is broadcast
-as a dense matrix, and each Arrow batch of users is scored with one matrix
-product in ``mapInPandas``; only the k best rows per user leave the task.
-Catalogues above the broadcast limit are cut into blocks that are scored one
-after another and merged with a per-user top-k.
+"""Top-k scoring of users (or items) against a catalogue of any size.
+
+A top-k over every (user, item) pair must not be planned as a join of single
+rows.  Instead users are dealt into batches and items into blocks of bounded row
+counts, and each (batch, block) pair is one unit of work: its score matrix is
+computed in one place, and only the k best items per user leave it.  A top-k over
+the blocks then gives the final lists.  The number of tasks follows the number of
+pairs, not the bytes read, and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import session as S
 from tastemap.operators.ranking import top_k_per_group
 
-#: Largest catalogue matrix (bytes, as float64) sent to every executor at once.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-#: Cells of the score matrix held per chunk of rows inside one task.
-CHUNK_CELLS = 4_000_000
+#: Rows of a batch of users and of a block of items, on average.
+BATCH_ROWS, BLOCK_ROWS = 1000, 4000
+#: (batch, block) pairs that a task scores, on average.
+PAIRS_PER_TASK = 4
+#: Cells of the score matrix that a task holds at a time.
+CHUNK_CELLS = 500_000
 
-RECS_SCHEMA = "user_id BIGINT, pos INT, item_id BIGINT, score DOUBLE"
-
-
-def _catalogue_blocks(items: DataFrame, id_col: str, dims: int, limit: int):
-    """Yield (ids, matrix) blocks of the catalogue, each within ``limit`` bytes."""
-    n = items.count()
-    per_row = max(1, dims) * 8 + 8
-    blocks = max(1, -(-n * per_row // limit))
-    for b in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64(id_col), F.lit(blocks)) == b)
-        pdf = part.select(id_col, "features").toPandas()
-        pdf = pdf.sort_values(id_col, kind="stable")
-        ids = pdf[id_col].to_numpy(dtype=np.int64)
-        mat = (np.array(pdf["features"].tolist(), dtype=np.float64).reshape(len(ids), dims)
-               if len(ids) else np.zeros((0, dims)))
-        yield ids, mat, blocks
+SCORES_SCHEMA = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 
 
 def _top_rows(scores: np.ndarray, k: int, descending: bool):
-    """Row-wise top-k of a score block, ties broken by ascending column (= ascending id).
+    """Flat (row, column) arrays of each row's k best cells; ties go to the smaller column.
 
-    Non-finite scores (removed items) never qualify.  Returns flat arrays
-    (row, column, rank) for all kept cells, ranks starting at 1.
+    Non-finite scores (removed items) never qualify.
     """
     key = -scores if descending else scores.copy()
     key[~np.isfinite(key)] = np.inf
-    n = key.shape[1]
-    if n > k:
+    if key.shape[1] > k:
         kth = np.partition(key, k - 1, axis=1)[:, k - 1]
         mask = (key <= kth[:, None]) & np.isfinite(key)
     else:
@@ -58,60 +43,50 @@ def _top_rows(scores: np.ndarray, k: int, descending: bool):
     rows, cols = np.nonzero(mask)
     order = np.lexsort((cols, key[rows, cols], rows))
     rows, cols = rows[order], cols[order]
-    start = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
-    counts = np.diff(np.r_[start, len(rows)])
-    rank = np.arange(len(rows)) - np.repeat(start, counts) + 1
-    keep = rank <= k
-    return rows[keep], cols[keep], rank[keep]
+    first = np.searchsorted(rows, np.arange(len(scores)))
+    keep = np.arange(len(rows)) - first[rows] < k
+    return rows[keep], cols[keep]
+
+
+def _scores(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
+    """Score matrix, summed dimension by dimension: equal vectors get equal scores wherever they stand."""
+    total = np.zeros((len(left), len(right)))
+    for d in range(left.shape[1]):
+        a, b = left[:, d, None], right[None, :, d]
+        total += a * b if metric == "dot" else (a - b) ** 2
+    return total if metric == "dot" else np.sqrt(total)
 
 
-def _score_fn(ids, mat, k, metric, seen_col, self_col):
+def _unpack(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors, from one packed group."""
+    packed = column[row].values
+    ids = packed.field("id").to_numpy(zero_copy_only=False)
+    vectors = packed.field("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], vectors.reshape(len(ids), -1)[order]
+
+
+def _score_pairs(k: int, metric: str, exclude_self: bool):
     def run(batches):
-        catalogue_ids = ids.value
-        matrix = mat.value
-        n_items = len(catalogue_ids)
-        for pdf in batches:
-            if len(pdf) == 0 or n_items == 0:
-                continue
-            feats = np.array(pdf["features"].tolist(), dtype=np.float64)
-            users = pdf["key"].to_numpy(dtype=np.int64)
-            step = max(1, CHUNK_CELLS // max(1, n_items * (matrix.shape[1] if metric == "l2" else 1)))
-            rows_u, rows_p, rows_i, rows_s = [], [], [], []
-            for lo in range(0, len(pdf), step):
-                q = feats[lo: lo + step]
-                if metric == "dot":
-                    sc = q @ matrix.T
-                else:
-                    diff = q[:, None, :] - matrix[None, :, :]
-                    sc = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-                if seen_col is not None:
-                    for r, seen in enumerate(pdf[seen_col].iloc[lo: lo + step]):
-                        if seen is None or len(seen) == 0:
-                            continue
-                        seen_arr = np.asarray(seen, dtype=np.int64)
-                        at = np.searchsorted(catalogue_ids, seen_arr)
-                        inside = at < n_items
-                        at, seen_arr = at[inside], seen_arr[inside]
-                        sc[r, at[catalogue_ids[at] == seen_arr]] = np.nan
-                if self_col:
-                    me = users[lo: lo + step]
-                    p3 = np.searchsorted(catalogue_ids, me)
-                    ok = (p3 < n_items)
-                    ok[ok] = catalogue_ids[p3[ok]] == me[ok]
-                    sc[np.nonzero(ok)[0], p3[ok]] = np.nan
-                r_idx, c_idx, rank = _top_rows(sc, k, descending=(metric == "dot"))
-                if len(r_idx):
-                    rows_u.append(users[lo + r_idx])
-                    rows_p.append(rank.astype(np.int32))
-                    rows_i.append(catalogue_ids[c_idx])
-                    rows_s.append(sc[r_idx, c_idx].astype(np.float64))
-            if rows_u:
-                yield pd.DataFrame({
-                    "user_id": np.concatenate(rows_u),
-                    "pos": np.concatenate(rows_p),
-                    "item_id": np.concatenate(rows_i),
-                    "score": np.concatenate(rows_s),
-                })
+        for part in batches:
+            for row in range(part.num_rows):
+                users, left = _unpack(part.column("users"), row)
+                items, right = _unpack(part.column("items"), row)
+                gone = np.zeros((len(users), len(items)), bool)
+                removed = part.column("removed")[row].values
+                if removed is not None and len(removed):
+                    who, what = (removed.field(n).to_numpy(zero_copy_only=False) for n in ("user", "item"))
+                    known = np.isin(who, users) & np.isin(what, items)
+                    gone[np.searchsorted(users, who[known]), np.searchsorted(items, what[known])] = True
+                if exclude_self:
+                    both = np.intersect1d(users, items)
+                    gone[np.searchsorted(users, both), np.searchsorted(items, both)] = True
+                step = max(1, CHUNK_CELLS // len(items))
+                for lo in range(0, len(users), step):
+                    scores = _scores(left[lo : lo + step], right, metric)
+                    scores[gone[lo : lo + step]] = np.nan
+                    r, c = _top_rows(scores, k, metric == "dot")
+                    yield pa.RecordBatch.from_pydict({"user_id": users[lo + r], "item_id": items[c], "score": scores[r, c]})
 
     return run
 
@@ -125,7 +100,8 @@ def top_k_scores(
     seen: DataFrame | None = None,
     metric: str = "dot",
     exclude_self: bool = False,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    batch_rows: int = BATCH_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per query row, the k best catalogue rows.
 
@@ -133,32 +109,32 @@ def top_k_scores(
     Euclidean distance ascending.  Ties go to the smaller catalogue id.  With
     ``seen`` (query_id, item_id) rows, those items are removed before the cut;
     ``exclude_self`` removes the catalogue row whose id equals the query id.
+    Ids must be unique; rows without an id or a vector are left out.
     Output: (user_id, pos, item_id, score), ``user_id`` being the query id.
     """
-    spark = queries.sparkSession
-    S.ship_package(spark)
-    dims_row = catalogue.select(F.max(F.size("features")).alias("d")).first()
-    dims = int(dims_row.d or 0)
-    q = queries.select(F.col(query_id).alias("key"), "features")
-    seen_col = None
-    if seen is not None:
-        seen_sets = seen.select(F.col(query_id).alias("key"), "item_id").groupBy("key").agg(
-            F.collect_set("item_id").alias("_seen")
-        )
-        q = q.join(seen_sets, on="key", how="left")
-        seen_col = "_seen"
-    parts = []
-    blocks = 1
-    for ids, mat, blocks in _catalogue_blocks(catalogue, catalogue_id, dims, broadcast_limit):
-        b_ids = spark.sparkContext.broadcast(ids)
-        b_mat = spark.sparkContext.broadcast(mat)
-        parts.append(q.mapInPandas(_score_fn(b_ids, b_mat, k, metric, seen_col, exclude_self), RECS_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if blocks > 1:
-        order = [F.desc("score") if metric == "dot" else F.asc("score"), F.asc("item_id")]
-        out = top_k_per_group(out.drop("pos"), ["user_id"], order, k).select(
-            "user_id", F.col("pos").cast("int"), "item_id", "score"
-        )
-    return out
+    S.ship_package(queries.sparkSession)
+    left = queries.select(F.col(query_id).cast("bigint").alias("id"), "features").dropna()
+    right = catalogue.select(F.col(catalogue_id).cast("bigint").alias("id"), "features").dropna()
+    n_batches = max(1, -(-left.count() // batch_rows))
+    n_blocks = max(1, -(-right.count() // block_rows))
+    tasks = max(1, -(-n_batches * n_blocks // PAIRS_PER_TASK), min(n_batches * n_blocks, queries.sparkSession.sparkContext.defaultParallelism))
+
+    def part_of(col, parts):
+        return F.pmod(F.xxhash64(col), F.lit(parts)).cast("int")
+
+    def packed(rows, parts, own, other, others, name):
+        """Groups of rows, each repeated for every group of the other side."""
+        groups = rows.groupBy(part_of("id", parts).alias(own)).agg(F.collect_list(F.struct("id", "features")).alias(name))
+        return groups.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).repartition(tasks, "batch", "block")
+
+    pairs = packed(left, n_batches, "batch", "block", n_blocks, "users").join(
+        packed(right, n_blocks, "block", "batch", n_batches, "items"), ["batch", "block"])
+    if seen is None:
+        pairs = pairs.withColumn("removed", F.lit(None).cast("array<struct<user:bigint,item:bigint>>"))
+    else:
+        gone = seen.select(F.col(query_id).cast("bigint").alias("user"), F.col("item_id").cast("bigint").alias("item")).dropna()
+        gone = gone.groupBy(part_of("user", n_batches).alias("batch"), part_of("item", n_blocks).alias("block"))
+        pairs = pairs.join(gone.agg(F.collect_set(F.struct("user", "item")).alias("removed")), ["batch", "block"], "left")
+    best = pairs.select("users", "items", "removed").mapInArrow(_score_pairs(k, metric, exclude_self), SCORES_SCHEMA)
+    order = [F.desc("score") if metric == "dot" else F.asc("score"), F.asc("item_id")]
+    return top_k_per_group(best, ["user_id"], order, k).select("user_id", F.col("pos").cast("int"), "item_id", "score")

@@ -30,6 +30,11 @@ def _split(spark, data_dir):
     return s.where(F.col("split") == "train"), s.where(F.col("split") != "train")
 
 
+def _judged(users: DataFrame, truth: DataFrame) -> DataFrame:
+    """Vectors of the users who have truth: nobody else needs a list in an evaluation."""
+    return users.join(truth.select("user_id"), "user_id", "left_semi")
+
+
 def factor_top_k_table(spark: SparkSession, data_dir: str) -> DataFrame:
     u, i = _vectors(spark, data_dir)
     return FA.factor_top_k(u, i, K)
@@ -58,16 +63,19 @@ def rmse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_recs_eval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, i = _vectors(spark, data_dir)
     _, heldout = _split(spark, data_dir)
     truth = M.user_top_k(heldout, K)
-    per_user = M.score_lists(factor_top_k_table(spark, data_dir), truth, K)
+    per_user = M.score_lists(FA.factor_top_k(_judged(u, heldout), i, K), truth, u, K)
     return M.mean_scores(per_user, ["split"]).select("split", "n_users", "precision", "map", "ndcg")
 
 
 def pair_recs_with_truth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, i = _vectors(spark, data_dir)
     _, heldout = _split(spark, data_dir)
     truth = M.user_truth_sets(M.user_top_k(heldout, K)).where(F.col("split") == "validation")
-    return FA.pair_lists_with_truth(factor_top_k_table(spark, data_dir), truth)
+    judged = _judged(u, heldout.where(F.col("split") == "validation"))
+    return FA.pair_lists_with_truth(FA.factor_top_k(judged, i, K), truth)
 
 
 def id_index_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +98,7 @@ def precision_at_k_unseen_table(spark: SparkSession, data_dir: str) -> DataFrame
     train, heldout = _split(spark, data_dir)
     index = FA.id_index(train)
     relevant = FA.relevant_items(FA.relevant_interactions(heldout, index), index)
-    lists = FA.exclude_seen_top_k(u, i, train, K)
+    lists = FA.exclude_seen_top_k(_judged(u, heldout), i, train, K)
     return FA.precision_unseen(lists, relevant, u, K).select("split", "n_users", "precision")
 
 
@@ -99,7 +107,7 @@ def compare_recommenders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     train, heldout = _split(spark, data_dir)
     truth = M.user_top_k(heldout, K)
     users = M.truth_sizes(truth).join(u.select("user_id"), "user_id", "left_semi")
-    factor_lists = FA.exclude_seen_top_k(u, i, train, K)
+    factor_lists = FA.exclude_seen_top_k(_judged(u, heldout), i, train, K)
     ranking = PO.popularity_ranking(train)
     pop_lists = FA.popularity_unseen_top_k(users.select("user_id").distinct(), ranking, train, K)
     out = None

@@ -101,7 +101,7 @@ class ExplicitTuning:
     def score(self, model: MO.FactorModel, truth: DataFrame) -> dict:
         """Precision, MAP and NDCG at k of the model's lists against top-k truth rows."""
         recs = MO.recommend(model, truth.select("user_id").distinct(), self.k)
-        per_user = M.score_lists(recs, truth, self.k)
+        per_user = M.score_lists(recs, truth, model.users(), self.k)
         return _first_row(M.mean_scores(per_user, ["split"]))
 
     def trial(self, rank: int, reg: float) -> dict:

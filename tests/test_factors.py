@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 from conftest import assert_same, duck
@@ -28,13 +29,40 @@ def test_factor_queries_match_sql(spark, fn, sql):
     assert_same(getattr(P, fn)(spark, d), duck(d), getattr(P, sql))
 
 
-def test_blocked_catalogue_equals_broadcast(spark):
+def _lists(rows):
+    return sorted((r.user_id, r.pos, r.item_id, r.score) for r in rows.collect())
+
+
+def test_lists_do_not_depend_on_the_blocks(spark):
     users = spark.createDataFrame([(u, [float(u % 3), 1.0]) for u in range(20)], "user_id BIGINT, features ARRAY<FLOAT>")
     items = spark.createDataFrame([(i, [float(i % 5), float(i % 2)]) for i in range(40)], "item_id BIGINT, features ARRAY<FLOAT>")
     seen = spark.createDataFrame([(u, u) for u in range(20)], "user_id BIGINT, item_id BIGINT")
-    whole = SC.top_k_scores(users, items, 7, seen=seen).collect()
-    blocked = SC.top_k_scores(users, items, 7, seen=seen, broadcast_limit=100).collect()
-    key = lambda r: (r.user_id, r.pos)
-    assert sorted(map(tuple, whole), key=lambda t: t[:2]) == sorted(map(tuple, blocked), key=lambda t: t[:2])
-    assert all(r.item_id != r.user_id for r in whole if r.user_id < 20)
-    _ = key
+    whole = _lists(SC.top_k_scores(users, items, 7, seen=seen))
+    assert whole == _lists(SC.top_k_scores(users, items, 7, seen=seen, batch_rows=3, block_rows=5))
+    score = lambda u, i: float((u % 3) * (i % 5) + i % 2)
+    wanted = []
+    for u in range(20):
+        best = sorted((i for i in range(40) if i != u), key=lambda i: (-score(u, i), i))[:7]
+        wanted += [(u, n, i, score(u, i)) for n, i in enumerate(best, 1)]
+    assert whole == wanted
+
+
+def test_equal_vectors_stay_in_id_order(spark):
+    rng = np.random.default_rng(4)
+    twin = rng.normal(size=10).tolist()
+    rows = [(i, twin if i in (3, 501, 998) else rng.normal(size=10).tolist()) for i in range(1000)]
+    items = spark.createDataFrame(rows, "item_id BIGINT, features ARRAY<DOUBLE>")
+    users = spark.createDataFrame([(u, rng.normal(size=10).tolist()) for u in range(700)], "user_id BIGINT, features ARRAY<DOUBLE>")
+    found = SC.top_k_scores(users, items, 1000, block_rows=300).where("item_id in (3, 501, 998)")
+    places: dict[int, list[int]] = {}
+    for user, _, item, _ in _lists(found):
+        places.setdefault(user, []).append(item)
+    assert len(places) == 700 and all(p == [3, 501, 998] for p in places.values())
+
+
+def test_scorer_without_users_or_items(spark):
+    none = spark.createDataFrame([], "user_id BIGINT, item_id BIGINT, features ARRAY<FLOAT>")
+    one = spark.createDataFrame([(1, 1, [1.0]), (2, 2, None)], "user_id BIGINT, item_id BIGINT, features ARRAY<FLOAT>")
+    assert SC.top_k_scores(none, one, 3).count() == 0
+    assert SC.top_k_scores(one, none, 3).count() == 0
+    assert _lists(SC.top_k_scores(one, one, 3)) == [(1, 1, 1, 1.0)]

@@ -24,6 +24,8 @@ from tastemap.llm.common import text_rows
 ANCHORS = frozenset("a an and are at by for in is of on or that the this to was with als am auf das dem den der die ein eine für im ist mit und von zu au aux de des dans du en est et la le les pour que un une con del el es las los no para por se su y".split())
 #: Content words that follow an anchor in its signature; texts gathered per range.
 CHAIN, RANGE_BYTES = 2, 24_000_000
+#: Most id ranges; beyond them ranges grow, which a task reads in order and never holds whole.
+MAX_RANGES = 20_000
 WORD = re.compile(r"\w+")
 
 
@@ -61,6 +63,13 @@ def written(signatures: np.ndarray) -> str:
     return base64.b64encode(signatures.astype("<u4").tobytes()).decode()
 
 
+def _ranges_of(ids: pa.Array, cuts: np.ndarray) -> np.ndarray:
+    """Number of the id range that each id falls in; a null id is in the first."""
+    found = np.zeros(len(ids), np.int64)
+    found[np.asarray(ids.is_valid())] = np.searchsorted(cuts, ids.drop_null().to_numpy(zero_copy_only=False))
+    return found
+
+
 def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint each text, its half-replaced version and how alike they are.
 
@@ -72,15 +81,30 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
     S.ship_package(spark)
     rows = text_rows(docs, id_col, text_col)
     total = rows.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
-    ranges = int(max(1, total // RANGE_BYTES))
-    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [0.5], 100_000).alias("c")).first().c or []
-    cuts = sorted(set(cuts)) if ranges > 1 else []
-    bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("id"))) if cuts else F.lit(0)
-    heads = sorted((r.b, r.id) for r in rows.groupBy(bucket.alias("b")).agg(F.min("id").alias("id")).collect())
-    before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    extra = F.coalesce(*(F.when(F.col("id") == head, F.lit(b)) for head, b in before.items()), F.lit(None).cast("int"))
-    dealt = rows.select("id", "text", F.explode(F.array(F.struct(bucket.alias("range"), F.lit(False).alias("borrowed")), F.struct(extra.alias("range"), F.lit(True).alias("borrowed")))).alias("at"))
-    dealt = dealt.select("id", "text", "at.*").where("range is not null")
+    ranges = int(min(MAX_RANGES, max(1, total // RANGE_BYTES)))
+    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 100_000).alias("c")).first().c if ranges > 1 else []
+    shared_cuts = spark.sparkContext.broadcast(np.array(sorted(set(cuts or []))))
+
+    def place(batches):
+        for part in batches:
+            yield pa.RecordBatch.from_pydict({"range": _ranges_of(part.column("id"), shared_cuts.value), "id": part.column("id")})
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    firsts = rows.select("id").where("id is not null").mapInArrow(place, f"range bigint, id {kind}").groupBy("range").agg(F.min("id").alias("id")).toPandas().sort_values("range")
+    shared_firsts = spark.sparkContext.broadcast((firsts.range.to_numpy(np.int64), firsts.id.to_numpy()))
+
+    def deal(batches):
+        """Every text to its own range, and the first text of each range also to the range before."""
+        numbers, heads = shared_firsts.value
+        for part in batches:
+            ids, own = part.column("id"), _ranges_of(part.column("id"), shared_cuts.value)
+            yield pa.RecordBatch.from_arrays([ids, part.column("text"), pa.array(own), pa.array(np.zeros(len(own), bool))], names=["id", "text", "range", "borrowed"])
+            at = np.searchsorted(numbers, own)
+            lead = np.flatnonzero([x is not None and x == heads[i] for x, i in zip(ids.to_pylist(), at.tolist(), strict=True)])
+            if len(lead):
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(lead)), part.column("text").take(pa.array(lead)), pa.array(numbers[at[lead] - 1]), pa.array(np.ones(len(lead), bool))], names=["id", "text", "range", "borrowed"])
+
+    dealt = rows.mapInArrow(deal, f"id {kind}, text string, range bigint, borrowed boolean")
 
     def run(batches):
         held, last = None, None
@@ -104,6 +128,5 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 if out:
                     yield pa.RecordBatch.from_pylist(out)
 
-    kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, n_signatures bigint"
     return dealt.repartition(ranges, "range").sortWithinPartitions("range", "borrowed", "id").mapInArrow(run, schema).withColumnRenamed("id", id_col)

@@ -3,7 +3,8 @@
 Texts are cut into overlapping blocks of words.  Tokens are ordered by how rare
 they are in the whole corpus; a block can hold enough of a notice only if it has
 one of the notice's rarest tokens, is long enough and has enough tokens left after
-the first shared one.  What passes these filters is compared in full.
+the first shared one.  What passes these filters is compared in full, and must hold
+the words that tell the notice's licence from others.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license v 2 0": "mpl-2",
 }
+#: Words without which a notice does not name its licence, however much of the rest is there.
+NAMING = {"mit": "mit", "apache-2": "apache 2", "cc-by-nc": "cc nc", "gpl-3": "gnu general 3", "mpl-2": "mozilla 2"}
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Share of a notice's distinct words that a block must hold; words from one block's start to the next.
@@ -75,9 +78,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     for text, label in NOTICES.items():
         order = sorted({rank[w] for w in text.split()})
         need = math.ceil(CONTAINMENT * len(order))
-        notices += [(token, i, need, order, label) for i, token in enumerate(order[: len(order) - need + 1])]
+        naming = [rank[w] for w in NAMING.get(label, "").split() if w in text.split()]
+        notices += [(token, i, need, order, naming, label) for i, token in enumerate(order[: len(order) - need + 1])]
     spark = docs.sparkSession
-    notice = spark.createDataFrame(notices, "token int, before int, need int, notice array<int>, label string")
+    notice = spark.createDataFrame(notices, "token int, before int, need int, notice array<int>, naming array<int>, label string")
     rare = F.array(*(F.lit(w) for w in vocabulary if rank[w] in {n[0] for n in notices}))
 
     near = F.arrays_overlap("words", rare) | F.array_contains("words", "nc") | F.array_contains("words", "license")
@@ -92,7 +96,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     left = F.least(F.size("notice") - F.col("before"), F.size("tokens") - F.col("place"))
     pairs = pairs.where((F.size("tokens") >= F.col("need")) & (left >= F.col("need")))
     shared = F.size(F.array_intersect("tokens", "notice"))
-    found = pairs.where(shared >= F.col("need")).groupBy("id").agg(F.collect_set("label").alias("noticed"), F.max(shared / F.size("notice")).alias("share"))
+    named = F.size(F.array_except("naming", "tokens")) == 0
+    found = pairs.where((shared >= F.col("need")) & named).groupBy("id").agg(F.collect_set("label").alias("noticed"), F.max(shared / F.size("notice")).alias("share"))
     out = small.select("id", "n_words", phrases.alias("places")).join(found, "id", "left")
     labels = F.array_sort(F.array_distinct(F.concat(F.transform("places", lambda p: p.label), F.coalesce("noticed", F.array().cast("array<string>")))))
     score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0)))

@@ -1,9 +1,9 @@
 """Packing texts into fixed token windows beside their lexical neighbours.
 
 Texts are tokenized once and spread over shards by their most telling tokens.
-Each shard holds a BM25 inverted index; a seed text opens a window and its best
-unused neighbours fill it.  The text that overflows a window opens the next one,
-so only the last window of a shard can stay short.
+Each shard holds a BM25 inverted index; the text that ends first in a window is
+followed there by its best unused neighbours.  The text that overflows a window
+opens the next one, so only the last window of a shard can stay short.
 """
 
 from __future__ import annotations
@@ -125,14 +125,14 @@ def _shard_pieces(ids: list[np.ndarray], idf: np.ndarray):
                     return
                 current = following
             used[current], done = True, 0
-            if offset + sizes[current] < WINDOW and not queue:
-                queue = neighbours(current)
         take = int(min(WINDOW - offset, sizes[current] - done))
         yield current, done, take, sequence, offset
         done, offset = done + take, offset + take
         if offset == WINDOW:
             sequence, offset, queue = sequence + 1, 0, []
         if done == sizes[current]:
+            if offset and not queue:
+                queue = neighbours(current)
             current = None
 
 

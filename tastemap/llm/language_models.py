@@ -3,7 +3,8 @@
 Every language gets a character 4-gram model.  An n-gram is packed into one
 64-bit key (16 bits a character), so a model is a few sorted key arrays with
 counts beside them and a lookup is a binary search.  A text goes to the language
-with the lowest cross-entropy per character.
+with the lowest cross-entropy per character.  Models that fit in one task's memory
+are sent to all tasks; larger ones stay tables, which the texts' n-grams are joined with.
 """
 
 from __future__ import annotations
@@ -12,17 +13,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import session as S
 from tastemap.llm.common import WordRows, slices, stored, sum_by_text, text_rows
 
 ORDER = 4
-#: The commonest n-grams kept per language: the bound on a model's size.
-MAX_NGRAMS = 200_000
-#: Languages a model set may hold, commonest first.
-MAX_LANGUAGES = 200
+#: N-grams times languages up to which models are sent to all tasks.
+SHARED_CELLS = 8_000_000
 #: Share of a language's own training texts that the rejection limit turns away.
 REJECT_SHARE = 0.005
 UNKNOWN = "und"
@@ -156,22 +155,111 @@ def _count_ngrams(batches):
         yield emit(lang)
 
 
-def fit_language_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
+class TabledModels:
+    """The same models as tables of n-grams, whatever their size; only sums per language reach the driver."""
+
+    def __init__(self, counts: DataFrame, languages: list[str]):
+        """``counts`` has distinct (lang, ngram) of the highest order and how often each occurs (n)."""
+        self.languages = sorted(languages)
+        self.limits = np.full(len(self.languages), np.inf)
+        self.uniform = 1.0 / (counts.select(F.col("ngram").bitwiseAND(F.lit(0xFFFF))).distinct().count() + 1)
+        names = counts.sparkSession.createDataFrame(list(enumerate(self.languages)), "of int, lang string")
+        grams, self.levels = counts.join(F.broadcast(names), "lang").select("of", F.col("ngram").alias("gram"), "n"), []
+        for n in range(ORDER, 0, -1):
+            grams = stored(grams, f"grams-{n}")
+            sums = grams.groupBy("of").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+            discounts = dict.fromkeys(range(len(self.languages)), 0.5) | {r.of: r.once / (r.once + 2 * r.twice) for r in sums if r.once and r.twice}
+            context = F.shiftrightunsigned("gram", 16).alias("context")
+            contexts = grams.groupBy("of", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+            seen = grams.groupBy("gram").agg(F.collect_list(F.struct("of", "n")).alias("seen"))
+            known = contexts.groupBy("context").agg(F.collect_list(F.struct("of", "total", "kinds")).alias("known"))
+            self.levels.insert(0, (stored(seen, f"seen-{n}"), stored(known, f"known-{n}"), np.array([discounts[i] for i in range(len(self.languages))])))
+            if n > 1:
+                grams = grams.groupBy("of", _tail(F.col("gram"), n - 1).alias("gram")).agg(F.count("*").alias("n"))
+
+    def bits(self, wanted: DataFrame) -> DataFrame:
+        """(gram, bits): for each distinct n-gram of the highest order, the bits each language needs."""
+        size, uniform, p = len(self.languages), self.uniform, None
+        for n, (seen, known, discount) in enumerate(self.levels, 1):
+
+            def raise_order(batches, discount=discount):
+                for part in batches:
+                    rows = part.to_pydict()
+                    lower = np.array(rows["p"], np.float64).reshape(-1, size) if "p" in rows else np.full((part.num_rows, size), uniform)
+                    counts, totals, kinds = np.zeros((3, part.num_rows, size))
+                    for i, (own, around) in enumerate(zip(rows["seen"], rows["known"], strict=True)):
+                        for x in own or ():
+                            counts[i, x["of"]] = x["n"]
+                        for x in around or ():
+                            totals[i, x["of"]], kinds[i, x["of"]] = x["total"], x["kinds"]
+                    p = np.where(totals > 0, (np.maximum(counts - discount, 0) + discount * kinds * lower) / np.maximum(totals, 1), lower)
+                    yield pa.RecordBatch.from_pydict({"gram": part.column("gram"), "p": pa.array(list(p), pa.list_(pa.float64()))})
+
+            grams = wanted.select(_tail(F.col("gram"), n).alias("gram")).distinct()
+            grams = grams.withColumns({"context": F.shiftrightunsigned("gram", 16), "tail": _tail(F.col("gram"), n - 1)})
+            grams = grams.join(seen, "gram", "left").join(known, "context", "left")
+            if p is not None:
+                grams = grams.join(p.withColumnRenamed("gram", "tail"), "tail")
+            p = stored(grams.drop("context", "tail").mapInArrow(raise_order, "gram bigint, p array<double>"), f"probabilities-{n}")
+        return p.select("gram", F.transform("p", lambda x: -F.log2(x)).alias("bits"))
+
+    def text_bits(self, rows: DataFrame, kind: str) -> DataFrame:
+        """(id, chars, sums) of every row (id, text): characters coded and the bits each language needs for them."""
+
+        def count(batches):
+            for part, texts in slices(batches):
+                found = []
+                for text in texts:
+                    keys, n = np.unique(_ngrams([w for w in map(letters_of, text.split()) if w])[0], return_counts=True)
+                    found.append([{"gram": g, "n": c} for g, c in zip(keys.view(np.int64).tolist(), n.tolist(), strict=True)])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.struct({"gram": pa.int64(), "n": pa.int64()})))], names=["id", "grams"])
+
+        texts = stored(rows.mapInArrow(count, f"id {kind}, grams array<struct<gram:bigint,n:bigint>>").withColumn("row", F.monotonically_increasing_id()), "text-ngrams")
+        grams = texts.select("row", F.inline("grams"))
+        each = grams.join(self.bits(grams), "gram").select("row", "n", F.posexplode("bits").alias("of", "bits"))
+        sums = each.groupBy("row", "of").agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
+        sums = sums.groupBy("row").agg(F.transform(F.array_sort(F.collect_list(F.struct("of", "bits"))), lambda x: x.bits).alias("sums"))
+        chars = F.aggregate("grams", F.lit(0).cast("bigint"), lambda total, x: total + x.n)
+        return texts.select("row", "id", chars.alias("chars")).join(sums, "row", "left").select("id", "chars", "sums")
+
+
+def _tail(gram: Column, n: int) -> Column:
+    """The last ``n`` characters of a packed n-gram."""
+    return gram if n == ORDER else gram.bitwiseAND(F.lit((1 << (16 * n)) - 1))
+
+
+def fit_language_models(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels | TabledModels:
     """Count character n-grams of every labelled text and build one model per language.
 
-    Rows without a language are left out.  Counts cover all rows; only the
-    finished models are bounded (``MAX_LANGUAGES`` x ``MAX_NGRAMS``).
+    Rows without a language are left out.  The models hold every n-gram of all other rows.
     """
     S.ship_package(docs.sparkSession)
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     counts = stored(rows.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint").groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngrams")
-    chosen = [r.lang for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()]
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
-    found = counts.where(F.col("lang").isin(chosen)).withColumn("rank", rank).where(F.col("rank") <= MAX_NGRAMS).select("lang", "ngram", "n").toPandas()
+    languages = [r.lang for r in counts.select("lang").distinct().collect()]
+    if counts.count() * len(languages) > SHARED_CELLS:
+        return TabledModels(counts, languages)
+    found = counts.toPandas()
     return LanguageModels({str(k): (g.ngram.to_numpy(np.int64).view(np.uint64), g.n.to_numpy(np.int64)) for k, g in found.groupby("lang")})
 
 
-def identify_language(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _verdicts(ids: pa.Array, sums: np.ndarray, chars: np.ndarray, languages: list[str], limits: np.ndarray) -> pa.RecordBatch:
+    """What ``identify_language`` says of texts, from the bits each language needs and the characters coded."""
+    names = np.array([*languages, UNKNOWN], dtype=object)
+    entropy = sums / np.maximum(chars, 1)[:, None]
+    best = entropy.argmin(axis=1) if len(languages) else np.zeros(len(ids), np.int64)
+    known = (chars > 0) & (len(languages) > 0)
+    low = entropy.min(axis=1) if len(languages) else np.zeros(len(ids))
+    weight = np.exp2(-(entropy - low[:, None]) * np.minimum(chars, 10)[:, None]).sum(axis=1)
+    limit = limits[best] if len(languages) else low
+    return pa.RecordBatch.from_pydict({
+        "id": ids, "lang_pred": names[np.where(known, best, len(names) - 1)].tolist(),
+        "score": np.where(known, 1 / np.maximum(weight, 1), 0.0), "bits_per_char": np.where(known, low, 0.0),
+        "n_chars_coded": chars.astype(np.int64), "rejected": ~known | (low > limit),
+    })
+
+
+def identify_language(docs: DataFrame, models: LanguageModels | TabledModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: id, lang_pred, score, bits_per_char, n_letters, rejected.
 
     ``score`` is the chosen language's share of the evidence, the probability of
@@ -182,34 +270,32 @@ def identify_language(docs: DataFrame, models: LanguageModels, id_col: str = "do
     """
     spark = docs.sparkSession
     S.ship_package(spark)
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = text_rows(docs, id_col, text_col)
+    schema = f"id {kind}, lang_pred string, score double, bits_per_char double, n_chars_coded bigint, rejected boolean"
+    if isinstance(models, TabledModels):
+        languages, limits = models.languages, models.limits
+
+        def decide(batches):
+            for part in batches:
+                sums = np.array([x or [0.0] * len(languages) for x in part.column("sums").to_pylist()]).reshape(-1, len(languages))
+                yield _verdicts(part.column("id"), sums, part.column("chars").to_numpy(), languages, limits)
+
+        return models.text_bits(rows, kind).mapInArrow(decide, schema).withColumnRenamed("id", id_col)
     shared = spark.sparkContext.broadcast(models)
 
     def run(batches):
         models = shared.value
-        rows = WordRows(models.word_rows)
-        names = np.array([*models.languages, UNKNOWN], dtype=object)
+        words = WordRows(models.word_rows)
         for part, texts in slices(batches):
-            numbers, starts = rows.number([t.split() for t in texts])
-            sums = sum_by_text(rows.rows[numbers], starts)
-            chars = np.round(sums[:, -1])
-            entropy = sums[:, :-1] / np.maximum(chars, 1)[:, None]
-            best = entropy.argmin(axis=1) if len(models.languages) else np.zeros(len(texts), np.int64)
-            known = (chars > 0) & (len(models.languages) > 0)
-            low = entropy.min(axis=1) if len(models.languages) else np.zeros(len(texts))
-            weight = np.exp2(-(entropy - low[:, None]) * np.minimum(chars, 10)[:, None]).sum(axis=1)
-            limit = models.limits[best] if len(models.languages) else low
-            yield pa.RecordBatch.from_pydict({
-                "id": part.column("id"), "lang_pred": names[np.where(known, best, len(names) - 1)].tolist(),
-                "score": np.where(known, 1 / np.maximum(weight, 1), 0.0), "bits_per_char": np.where(known, low, 0.0),
-                "n_chars_coded": chars.astype(np.int64), "rejected": ~known | (low > limit),
-            })
+            numbers, starts = words.number([t.split() for t in texts])
+            sums = sum_by_text(words.rows[numbers], starts)
+            yield _verdicts(part.column("id"), sums[:, :-1], np.round(sums[:, -1]), models.languages, models.limits)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    out = text_rows(docs, id_col, text_col).mapInArrow(run, f"id {kind}, lang_pred string, score double, bits_per_char double, n_chars_coded bigint, rejected boolean")
-    return out.withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def calibrate_rejection(models: LanguageModels, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModels:
+def calibrate_rejection(models: LanguageModels | TabledModels, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModels | TabledModels:
     """Set each language's limit of bits per character from training texts that chose it."""
     share = F.percentile_approx("bits_per_char", 1 - REJECT_SHARE, 1000).alias("limit")
     own = identify_language(docs, models, id_col, text_col).where(f"lang_pred <> '{UNKNOWN}'").groupBy("lang_pred").agg(share)

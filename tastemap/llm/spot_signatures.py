@@ -1,8 +1,10 @@
 """Document fingerprints from spot signatures.
 
-A signature is a common word and the next content words after it, so page
-furniture without running text hardly counts.  Fingerprints are sets of
-signature hashes, compared by Jaccard once their lengths allow any likeness.
+A signature is an anchor and the next content words after it.  Common words are
+anchors, so running text counts more than page furniture; so is the content word
+with the least hash in every short run, so lists, tables and texts in any language
+are covered from end to end.  Fingerprints are sets of signature hashes, compared by
+Jaccard once their lengths allow any likeness.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from tastemap.llm.common import text_rows
 
 #: Common words of English, German, French and Spanish that anchor a signature.
 ANCHORS = frozenset("a an and are at by for in is of on or that the this to was with als am auf das dem den der die ein eine für im ist mit und von zu au aux de des dans du en est et la le les pour que un une con del el es las los no para por se su y".split())
+#: Content words in a row of which one is an anchor at least.
+RUN = 8
 #: Content words that follow an anchor in its signature; texts gathered per range.
 CHAIN, RANGE_BYTES = 2, 24_000_000
 #: Most id ranges; beyond them ranges grow, which a task reads in order and never holds whole.
@@ -29,6 +33,22 @@ MAX_RANGES = 20_000
 WORD = re.compile(r"\w+")
 
 
+def _chains_of_runs(words: list[str]) -> np.ndarray:
+    """Signatures that start at the word with the least hash among any ``RUN`` in a row."""
+    hashes = np.fromiter(map(xxh32_intdigest, "\n".join(words).encode("utf-8", "surrogatepass").split(b"\n")), np.uint64, len(words))
+    placed = hashes << np.uint64(32) | np.arange(len(words), dtype=np.uint64)
+    runs = max(1, len(words) - RUN + 1)
+    least = placed[:runs].copy()
+    for i in range(1, min(RUN, len(words))):
+        np.minimum(least, placed[i : i + runs], out=least)
+    at = (least[np.append(True, least[1:] != least[:-1])] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    padded, chain = np.append(hashes, np.zeros(CHAIN, np.uint64)), np.zeros(len(at), np.uint64)
+    for i in range(CHAIN + 1):
+        chain = (chain ^ padded[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        chain ^= chain >> np.uint64(32)
+    return chain.astype(np.uint32)
+
+
 def spot_signatures(text: str) -> np.ndarray:
     """Sorted distinct signature hashes; the start of the text is an anchor too.
 
@@ -46,7 +66,8 @@ def spot_signatures(text: str) -> np.ndarray:
     if not content:
         return np.array([xxh32_intdigest(text.encode("utf-8", "surrogatepass"))], np.uint32)
     chains = {f"{a} {' '.join(content[i : i + CHAIN])}" for a, i in anchors if i < len(content)}
-    return np.unique(np.fromiter((xxh32_intdigest(c.encode("utf-8", "surrogatepass")) for c in chains), np.uint32, len(chains)))
+    common = np.fromiter((xxh32_intdigest(c.encode("utf-8", "surrogatepass")) for c in chains), np.uint32, len(chains))
+    return np.unique(np.concatenate([common, _chains_of_runs(content)]))
 
 
 def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tastemap.llm import (
     credential_formats,
+    exact_duplicates,
+    filter_audit,
     histogram_sharding,
     language_models,
     license_templates,
     near_duplicates,
+    ranked_search,
     spot_signatures,
     string_tiling,
     toxic_passages,
@@ -93,3 +96,19 @@ def document_licenses_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_captures_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it comes back from WARC archives through their index."""
     return warc_index.archive_round_trip(spark, read_table(spark, data_dir, "pages"))
+
+
+def document_copies_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of equal texts stays, for every document."""
+    found = exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("text_digest", "text_sha256")
+
+
+def filter_interactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_neighbours_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search.ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -351,12 +351,16 @@ def implicit_tuning_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_timing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit seconds of every explicit and implicit grid trial, beside its metrics."""
+    """Fit seconds of every explicit and implicit grid trial, beside its metrics.
+
+    The implicit grid is judged by precision alone, so its map and ndcg are null.
+    """
     e = _closing(_explicit(spark, data_dir), lambda t: t.grid()).select(
         F.lit("als").alias("model"), "rank", "reg", "fit_seconds", "n_users", "precision", "map", "ndcg"
     )
     i = _closing(_implicit(spark, data_dir), lambda t: t.grid()).select(
-        F.lit("implicit").alias("model"), "rank", "reg", "fit_seconds", "n_users", "precision", "map", "ndcg"
+        F.lit("implicit").alias("model"), "rank", "reg", "fit_seconds", "n_users", "precision",
+        *[F.lit(None).cast("double").alias(name) for name in ("map", "ndcg")]
     )
     return e.unionByName(i)
 

@@ -49,11 +49,11 @@ def test_metrics_hand_cases(spark):
     truth_rows = [("validation", u, i) for u, lst in truth for i in lst]
     r = spark.createDataFrame(rec_rows, "user_id BIGINT, pos INT, item_id BIGINT")
     t = spark.createDataFrame(truth_rows, "split STRING, user_id BIGINT, item_id BIGINT")
-    got = {x.user_id: x for x in M.score_lists(r, t, 5).collect()}
+    got = {x.user_id: x for x in M.score_lists(r, t, r, k=5).collect()}
     assert abs(got[1].precision - 0.4) < 1e-9 and abs(got[1].ap - 0.555556) < 1e-6 and abs(got[1].ndcg - 0.703918) < 1e-6
     assert abs(got[2].precision - 0.2) < 1e-9 and abs(got[2].ap - 0.2) < 1e-9 and abs(got[2].ndcg - 0.386853) < 1e-6
     assert abs(got[3].precision - 0.2) < 1e-9 and abs(got[3].ap - 0.1) < 1e-9 and abs(got[3].ndcg - 0.213986) < 1e-6
-    mean = M.mean_scores(M.score_lists(r, t, 5), ["split"]).collect()[0]
+    mean = M.mean_scores(M.score_lists(r, t, r, k=5), ["split"]).collect()[0]
     assert abs(mean.precision - 0.266667) < 1e-6 and abs(mean.map - 0.285185) < 1e-6 and abs(mean.ndcg - 0.434919) < 1e-6
 
 

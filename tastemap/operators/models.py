@@ -24,6 +24,9 @@ from tastemap.operators.scoring import top_k_scores
 
 FACTORS_SCHEMA = "kind STRING, id BIGINT, features ARRAY<FLOAT>"
 
+#: Observations of a block of users or items in a fit, about; small fits have ``LEAST_BLOCKS``.
+BLOCK_OBSERVATIONS, LEAST_BLOCKS = 1_000_000, 8
+
 
 @dataclass
 class FactorModel:
@@ -41,6 +44,12 @@ class FactorModel:
         return self.factors.where(F.col("kind") == "item").select(F.col("id").alias("item_id"), "features")
 
 
+def indexed_ratings(train: DataFrame, index: DataFrame) -> DataFrame:
+    """Train rows in index space (user_idx, item_idx, rating): what every explicit fit on them reads."""
+    rows = _indexed(train.select("user_id", "item_id", F.col("rating").cast("float").alias("rating")), index)
+    return rows.select("user_idx", "item_idx", "rating")
+
+
 def _indexed(rows: DataFrame, index: DataFrame) -> DataFrame:
     users = index.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
     items = index.where(F.col("kind") == "item").select(F.col("id").alias("item_id"), F.col("idx").alias("item_idx"))
@@ -57,6 +66,10 @@ def _export(model, index: DataFrame) -> DataFrame:
     return back(model.userFactors, "user").unionByName(back(model.itemFactors, "item"))
 
 
+def _blocks(blocks: int | None, observations: int) -> int:
+    return blocks or max(LEAST_BLOCKS, -(-observations // BLOCK_OBSERVATIONS))
+
+
 def _als(rank, reg, iterations, seed, implicit, blocks, rating_col):
     return ALS(
         rank=rank, regParam=reg, maxIter=iterations, seed=seed, implicitPrefs=implicit,
@@ -67,32 +80,37 @@ def _als(rank, reg, iterations, seed, implicit, blocks, rating_col):
 
 def fit_explicit(
     train: DataFrame, rank: int = 10, reg: float = 0.01, iterations: int = 30, seed: int = 1004,
-    blocks: int = 8, index: DataFrame | None = None,
+    blocks: int | None = None, index: DataFrame | None = None, indexed: DataFrame | None = None,
 ) -> FactorModel:
     """Explicit-feedback ALS on squared rating error; every train row is one observation.
 
+    Several fits on one train set share its ``index`` and, persisted by the caller, its
+    ``indexed`` rows (:func:`indexed_ratings`).
+
     The returned factors are materialised (persisted) so their timing covers
-    the fit alone and later jobs do not refit.
+    the fit alone and later jobs do not refit.  The number of blocks follows the
+    number of observations unless ``blocks`` sets it.
     """
     index = (index if index is not None else id_index(train)).persist()
-    rows = _indexed(train.select("user_id", "item_id", F.col("rating").cast("float").alias("rating")), index).persist()
-    rows.count()
+    rows = indexed if indexed is not None else indexed_ratings(train, index).persist()
+    blocks = _blocks(blocks, rows.count())
     start = time.time()
     model = _als(rank, reg, iterations, seed, False, blocks, "rating").fit(rows)
     seconds = time.time() - start
     factors = _export(model, index).persist()
     factors.count()
-    rows.unpersist()
+    if indexed is None:
+        rows.unpersist()
     return FactorModel(factors, rank, reg, seconds)
 
 
 def fit_implicit(
     interactions: DataFrame, index: DataFrame, rank: int = 10, reg: float = 0.01, iterations: int = 10,
-    seed: int = 1004, blocks: int = 8, alpha: float = 1.0,
+    seed: int = 1004, blocks: int | None = None, alpha: float = 1.0,
 ) -> FactorModel:
     """Implicit-feedback ALS (confidence-weighted) on (user_idx, item_idx, value) positives."""
     rows = interactions.select("user_idx", "item_idx", F.col("value").cast("float").alias("value")).persist()
-    rows.count()
+    blocks = _blocks(blocks, rows.count())
     start = time.time()
     est = _als(rank, reg, iterations, seed, True, blocks, "value").setAlpha(alpha)
     model = est.fit(rows)
@@ -132,7 +150,7 @@ def _solve_rows(d: int, lam: float):
     return run
 
 
-def _half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: int, lam: float) -> DataFrame:
+def half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: int, lam: float) -> DataFrame:
     """Solve every ``key`` vector given fixed ``other`` vectors (one ALS half-sweep).
 
     Per key the normal equations sum_i y_i y_i^T + lam * n * I and sum_i r y_i
@@ -173,8 +191,8 @@ def als_from_start(train: DataFrame, item_vectors: DataFrame, lam: float = 0.01,
     items = start.join(obs.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
     users = None
     for n in range(sweeps):
-        users = saved(_half_step(obs, "user_id", items, "item_id", d, lam), f"users-{n:03d}")
-        items = saved(_half_step(obs, "item_id", users, "user_id", d, lam), f"items-{n:03d}")
+        users = saved(half_step(obs, "user_id", items, "item_id", d, lam), f"users-{n:03d}")
+        items = saved(half_step(obs, "item_id", users, "user_id", d, lam), f"items-{n:03d}")
     return users.select(F.lit("user").alias("kind"), "id", "features").unionByName(
         items.select(F.lit("item").alias("kind"), "id", "features")
     )

@@ -48,7 +48,7 @@ def _top_rows(scores: np.ndarray, k: int, descending: bool):
     return rows[keep], cols[keep]
 
 
-def _scores(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
+def pair_scores(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
     """Score matrix, summed dimension by dimension: equal vectors get equal scores wherever they stand."""
     total = np.zeros((len(left), len(right)))
     for d in range(left.shape[1]):
@@ -66,7 +66,7 @@ def _unpack(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], vectors.reshape(len(ids), -1)[order]
 
 
-def _score_pairs(k: int, metric: str, exclude_self: bool):
+def score_pairs(k: int, metric: str, exclude_self: bool):
     def run(batches):
         for part in batches:
             for row in range(part.num_rows):
@@ -83,7 +83,7 @@ def _score_pairs(k: int, metric: str, exclude_self: bool):
                     gone[np.searchsorted(users, both), np.searchsorted(items, both)] = True
                 step = max(1, CHUNK_CELLS // len(items))
                 for lo in range(0, len(users), step):
-                    scores = _scores(left[lo : lo + step], right, metric)
+                    scores = pair_scores(left[lo : lo + step], right, metric)
                     scores[gone[lo : lo + step]] = np.nan
                     r, c = _top_rows(scores, k, metric == "dot")
                     yield pa.RecordBatch.from_pydict({"user_id": users[lo + r], "item_id": items[c], "score": scores[r, c]})
@@ -135,6 +135,6 @@ def top_k_scores(
         gone = seen.select(F.col(query_id).cast("bigint").alias("user"), F.col("item_id").cast("bigint").alias("item")).dropna()
         gone = gone.groupBy(part_of("user", n_batches).alias("batch"), part_of("item", n_blocks).alias("block"))
         pairs = pairs.join(gone.agg(F.collect_set(F.struct("user", "item")).alias("removed")), ["batch", "block"], "left")
-    best = pairs.select("users", "items", "removed").mapInArrow(_score_pairs(k, metric, exclude_self), SCORES_SCHEMA)
+    best = pairs.select("users", "items", "removed").mapInArrow(score_pairs(k, metric, exclude_self), SCORES_SCHEMA)
     order = [F.desc("score") if metric == "dot" else F.asc("score"), F.asc("item_id")]
     return top_k_per_group(best, ["user_id"], order, k).select("user_id", F.col("pos").cast("int"), "item_id", "score")

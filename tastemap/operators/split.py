@@ -32,16 +32,20 @@ def drop_null_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
-def item_support_filter(ratings: DataFrame, min_item: int = 20) -> DataFrame:
-    """Rows of items with more than ``min_item`` non-null ratings (repeats count)."""
-    counts = (
+def supported_items(ratings: DataFrame, min_item: int = 20) -> DataFrame:
+    """Items with more than ``min_item`` non-null ratings (repeats count)."""
+    return (
         ratings.where(F.col("rating").isNotNull() & F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > min_item)
         .select("item_id")
     )
-    return ratings.join(counts, on="item_id", how="left_semi").select(*ratings.columns)
+
+
+def item_support_filter(ratings: DataFrame, min_item: int = 20) -> DataFrame:
+    """Rows of the items that :func:`supported_items` lists."""
+    return ratings.join(supported_items(ratings, min_item), on="item_id", how="left_semi").select(*ratings.columns)
 
 
 def user_support_filter(rows: DataFrame, min_user: int = 20) -> DataFrame:
@@ -79,17 +83,31 @@ def sampled_user_ratings(
     ).select(*RATING_COLS)
 
 
+def eligible_users(
+    ratings: DataFrame,
+    min_item: int = 20,
+    min_user: int = 20,
+    fraction: float = 0.5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The users of :func:`sampled_user_ratings`, from counts alone: their rows are not read back."""
+    sampled = ratings.where(F.col("rating").isNotNull() & (hash01("sample", "user_id", seed) < fraction))
+    supported = supported_items(ratings, min_item)
+    counts = sampled.join(supported, on="item_id", how="left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > min_user).select("user_id")
+
+
 def split_users(
-    sampled_rows: DataFrame,
+    users: DataFrame,
     weights: tuple[float, float, float] = (0.6, 0.2, 0.2),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Assign each user of ``sampled_rows`` to 'train', 'validation' or 'test'."""
+    """Assign each user of ``users`` (rows may repeat) to 'train', 'validation' or 'test'."""
     train_cut = weights[0] / sum(weights)
     val_cut = (weights[0] + weights[1]) / sum(weights)
     h = hash01("cohort", "user_id", seed)
     return (
-        sampled_rows.select("user_id")
+        users.select("user_id")
         .distinct()
         .select(
             "user_id",
@@ -159,7 +177,7 @@ def chosen_user_rows(
 ) -> DataFrame:
     """All raw rows of the chosen users, with their cohort (steps 1-3 of the recipe)."""
     ratings = ratings.select(*RATING_COLS)
-    cohorts = split_users(sampled_user_ratings(ratings, min_item, min_user, fraction, seed), weights, seed)
+    cohorts = split_users(eligible_users(ratings, min_item, min_user, fraction, seed), weights, seed)
     return cohort_ratings(ratings, cohorts)
 
 

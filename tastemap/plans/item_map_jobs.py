@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tastemap import session as S
 from tastemap.operators import item_map as IM
 from tastemap.operators import profile as PR
-from tastemap.sources.tables import overwrite_parquet, read_ratings, read_table, table_path
+from tastemap.operators.models import fit_explicit
+from tastemap.plans.splitting import prepared_split_path, read_split, split_name
+from tastemap.sources.releases import Releases, stored
+from tastemap.sources.tables import read_ratings, read_table, table_path
 
 
 def _fwr(spark, data_dir):
@@ -17,6 +20,11 @@ def _fwr(spark, data_dir):
     return IM.factors_with_rating(read_table(spark, data_dir, "item_vectors"), means)
 
 
+def _mapped_items(spark, data_dir):
+    """The same rows, written once: a job that goes over them several times reads the ratings once."""
+    return stored(_fwr(spark, data_dir), "factors-with-rating")
+
+
 def factors_with_rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fwr(spark, data_dir)
 
@@ -30,34 +38,43 @@ def factor_columns_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_factors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IM.standardize(_fwr(spark, data_dir))
+    return IM.standardize(_mapped_items(spark, data_dir))
 
 
 def pca_project_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    proj, _ = IM.pca_project(IM.standardize(_fwr(spark, data_dir)))
+    proj, _ = IM.pca_project(IM.standardize(_mapped_items(spark, data_dir)))
     return proj
 
 
 def pca_explained_variance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ratios = IM.pca_project(IM.standardize(_fwr(spark, data_dir)))
+    _, ratios = IM.pca_project(IM.standardize(_mapped_items(spark, data_dir)))
     return IM.explained_variance(spark, ratios)
 
 
+def map_items(factors: DataFrame):
+    """Item map of (item_id, features, mean_rating) rows, and the two components' variance shares.
+
+    Adds rating_class, pc1 and pc2.  The rows are read several times: store them first.
+    """
+    z = IM.standardize(factors).checkpoint()
+    proj, ratios = IM.pca_project(z)
+    classes = IM.round_rating(factors).drop("mean_rating")
+    return factors.join(classes, "item_id").join(proj, "item_id"), ratios
+
+
 def run_item_map(spark: SparkSession, item_vectors_path: str, ratings_path: str, out_dir: str) -> DataFrame:
-    """Write the item map (``out_dir/items``) and variance shares (``out_dir/explained_variance``).
+    """Release the item map (``items``) and variance shares (``explained_variance``) below ``out_dir``.
 
     Returns the written item map: item_id, mean_rating, rating_class, pc1, pc2.
     """
     means = PR.item_mean_rating(read_ratings(spark, ratings_path))
-    fwr = IM.factors_with_rating(spark.read.parquet(item_vectors_path), means)
-    z = IM.standardize(fwr).checkpoint()
-    proj, ratios = IM.pca_project(z)
-    items = IM.round_rating(fwr).join(proj, "item_id").select(
-        "item_id", "mean_rating", "rating_class", "pc1", "pc2"
-    )
-    overwrite_parquet(items, f"{out_dir}/items")
-    overwrite_parquet(IM.explained_variance(spark, ratios), f"{out_dir}/explained_variance")
-    return spark.read.parquet(f"{out_dir}/items")
+    items, ratios = map_items(stored(IM.factors_with_rating(spark.read.parquet(item_vectors_path), means), "factors-with-rating"))
+    return _release_map(spark, items.drop("features"), ratios, out_dir)
+
+
+def _release_map(spark: SparkSession, items: DataFrame, ratios, out_dir: str) -> DataFrame:
+    tables = {"items": items, "explained_variance": IM.explained_variance(spark, ratios)}
+    return spark.read.parquet(Releases(spark, out_dir).publish_tables(tables) + "/items")
 
 
 def item_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +83,31 @@ def item_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_item_map(spark, table_path(data_dir, "item_vectors"), table_path(data_dir, "ratings"), out)
 
 
+def run_fitted_item_map(spark: SparkSession, train: DataFrame, out_dir: str, rank: int = 5, reg: float = 1e-5, iterations: int = 30) -> DataFrame:
+    """Fit the explicit model on train rows and map its items; released like :func:`run_item_map`.
+
+    Returns item_id, features, mean_rating, rating_class, pc1, pc2, one row per train item.
+    """
+    S.ensure_checkpoint_dir(spark)
+    model = fit_explicit(train, rank, reg, iterations)
+    factors = stored(IM.factors_with_rating(model.items(), PR.item_mean_rating(train)), "fitted-item-factors")
+    model.factors.unpersist()
+    return _release_map(spark, *map_items(factors), out_dir)
+
+
+def fitted_item_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map of the items of a model fitted on the training ratings."""
+    split = prepared_split_path(spark, data_dir)
+    return run_fitted_item_map(spark, read_split(spark, split, "train"), S.work_dir(spark, "fitted_item_map", split_name(split)))
+
+
 def factor_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    fwr = _fwr(spark, data_dir)
+    fwr = _mapped_items(spark, data_dir)
     return IM.nearest_neighbors(IM.standardize(fwr), IM.round_rating(fwr), 10)
 
 
 def approx_factor_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IM.approx_neighbors(IM.standardize(_fwr(spark, data_dir)), 10)
+    return IM.approx_neighbors(IM.standardize(_mapped_items(spark, data_dir)), 10)
 
 
 _FWR_SQL = """
@@ -113,7 +148,7 @@ def tsne_layout_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastemap.operators.layout import layout
 
     S.ensure_checkpoint_dir(spark)
-    fwr = _fwr(spark, data_dir)
+    fwr = _mapped_items(spark, data_dir)
     z = IM.standardize(fwr).checkpoint()
     proj, _ = IM.pca_project(z)
     near = IM.nearest_neighbors(z, IM.round_rating(fwr), 10).select("item_id", "neighbor_id", "distance")

@@ -1,14 +1,19 @@
 """Model fitting, recommendation, tuning and test scoring jobs.
 
 Tuning runs one trial per (rank, reg) cell of a grid.  Each finished trial is
-written under ``<out_dir>/trials`` before the next starts, so a stopped job
-resumes where it left off, and every job that needs a cell (grid search,
-tuning report, final test score) reads the recorded result instead of
-refitting.  Train and truth are prepared once and persisted across trials.
+recorded below ``<out_dir>``, so a stopped job resumes where it left off, and every
+job that needs a cell (grid search, tuning report, final test score) reads the recorded
+result instead of refitting.  Records belong to the input files, k and the number of
+iterations they were made with: other inputs or settings start new ones.  Train and
+truth are prepared once and persisted across trials.
 """
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from tastemap import session as S
 from tastemap.operators import factors as FA
 from tastemap.operators import metrics as M
 from tastemap.operators import models as MO
-from tastemap.plans.splitting import prepared_split_path, read_split
+from tastemap.plans.splitting import prepared_split_path, read_split, split_name
+from tastemap.sources.releases import Releases
 from tastemap.sources.tables import read_table
 
 #: Grid of the tuning jobs: ranks and regularisation values, run in this order.
@@ -33,6 +39,31 @@ def _read_part(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.parquet(path).select("user_id", "item_id", "rating", "ts").withColumn("split", F.lit(split))
 
 
+def _records(spark: SparkSession, out_dir: str, paths, *settings) -> str:
+    """Folder below ``out_dir`` for results that depend on these inputs and settings."""
+    made_from = [S.input_fingerprint(spark, p) for p in paths] + [str(x) for x in settings]
+    return f"{out_dir.rstrip('/')}/{hashlib.sha1(' '.join(made_from).encode()).hexdigest()[:16]}"
+
+
+def run_trials(spark: SparkSession, cells, run, parallel: int) -> None:
+    """Call ``run(rank, reg)`` for every cell, up to ``parallel`` at a time.
+
+    Fits that run together share the executors.  With the fair scheduler each has a pool
+    of its own; with the default one their stages still fill cores that others leave idle.
+    """
+    def one(cell):
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"trial-{cells.index(cell) % parallel}")
+        run(*cell)
+
+    if parallel <= 1:
+        for rank, reg in cells:
+            run(rank, reg)
+        return
+    with ThreadPoolExecutor(parallel) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(one), cell) for cell in cells]:
+            done.result()
+
+
 class TrialLog:
     """Finished trials of one tuning job, one folder per (rank, reg) cell."""
 
@@ -79,23 +110,29 @@ def _mark_best(grid: DataFrame, score: str) -> DataFrame:
 # ---------------------------------------------------------------- explicit model
 
 class ExplicitTuning:
-    """Explicit ALS tuned on validation by (MAP + precision + NDCG) / 3."""
+    """Explicit ALS tuned on validation by (MAP + precision + NDCG) / 3.
+
+    With ``parallel`` above 1, several trials run at once.  The grid then ends sooner,
+    but ``fit_seconds`` includes the time that a fit waits for others.
+    """
 
     def __init__(self, spark, train_path, val_path, test_path, out_dir, ranks=RANKS, regs=REGS,
-                 iterations=EXPLICIT_ITERATIONS, k=K):
+                 iterations=EXPLICIT_ITERATIONS, k=K, parallel=1):
         S.ensure_checkpoint_dir(spark)
         self.spark, self.out_dir, self.k = spark, out_dir.rstrip("/"), k
         self.cells = [(r, g) for r in ranks for g in regs]
-        self.iterations = iterations
+        self.iterations, self.parallel = iterations, parallel
+        self.records = _records(spark, out_dir, (train_path, val_path, test_path), iterations, k)
         self.train = _read_part(spark, train_path, "train").persist()
         self.val = M.user_top_k(_read_part(spark, val_path, "validation"), k).persist()
         self.test = M.user_top_k(_read_part(spark, test_path, "test"), k).persist()
         self.index = FA.id_index(self.train).persist()
-        self.log = TrialLog(spark, f"{self.out_dir}/trials")
+        self.indexed = MO.indexed_ratings(self.train, self.index).persist()
+        self.log = TrialLog(spark, f"{self.records}/trials")
 
     def close(self) -> None:
         """Release the inputs persisted for the trials."""
-        for df in (self.train, self.val, self.test, self.index):
+        for df in (self.train, self.val, self.test, self.index, self.indexed):
             df.unpersist()
 
     def score(self, model: MO.FactorModel, truth: DataFrame) -> dict:
@@ -104,17 +141,19 @@ class ExplicitTuning:
         per_user = M.score_lists(recs, truth, model.users(), self.k)
         return _first_row(M.mean_scores(per_user, ["split"]))
 
+    def fit(self, rank: int, reg: float) -> MO.FactorModel:
+        return MO.fit_explicit(self.train, rank, reg, self.iterations, index=self.index, indexed=self.indexed)
+
     def trial(self, rank: int, reg: float) -> dict:
-        model = MO.fit_explicit(self.train, rank, reg, self.iterations, index=self.index)
+        model = self.fit(rank, reg)
         out = self.score(model, self.val)
         out["fit_seconds"] = model.fit_seconds
         model.factors.unpersist()
         return out
 
     def grid(self) -> DataFrame:
-        for rank, reg in self.cells:
-            if not self.log.done(rank, reg):
-                self.log.record(rank, reg, self.trial(rank, reg))
+        left = [cell for cell in self.cells if not self.log.done(*cell)]
+        run_trials(self.spark, left, lambda rank, reg: self.log.record(rank, reg, self.trial(rank, reg)), self.parallel)
         g = self.log.metrics(self.cells).withColumn(
             "objective", (F.col("map") + F.col("precision") + F.col("ndcg")) / F.lit(3.0)
         )
@@ -129,10 +168,10 @@ class ExplicitTuning:
         best = self.best()
         if best is None:
             return {}
-        path = f"{self.out_dir}/test"
+        rank, reg = best
+        path = f"{self.records}/test-r{rank}-g{float(reg)!r}"
         if not S.path_exists(self.spark, path + "/_SUCCESS"):
-            rank, reg = best
-            model = MO.fit_explicit(self.train, rank, reg, self.iterations, index=self.index)
+            model = self.fit(rank, reg)
             out = self.score(model, self.test)
             row = [(rank, reg, out.get("n_users", 0), out.get("precision"), out.get("map"), out.get("ndcg"),
                     model.fit_seconds)]
@@ -140,7 +179,7 @@ class ExplicitTuning:
         return self.spark.read.parquet(path).first().asDict()
 
     def report(self) -> DataFrame:
-        """Grid rows (split 'validation') plus the chosen cell scored on test; written to ``out_dir/report``."""
+        """Grid rows (split 'validation') plus the chosen cell scored on test; released below ``out_dir/report``."""
         grid = self.grid().withColumn("split", F.lit("validation"))
         t = self.test_score()
         cols = ["split", "rank", "reg", "n_users", "precision", "map", "ndcg", "fit_seconds", "objective", "is_best"]
@@ -150,27 +189,30 @@ class ExplicitTuning:
                                                 t["fit_seconds"])], TRIAL_SCHEMA)
             test = test.withColumn("objective", (F.col("map") + F.col("precision") + F.col("ndcg")) / F.lit(3.0))
             out = out.unionByName(test.withColumn("split", F.lit("test")).withColumn("is_best", F.lit(True)).select(*cols))
-        out.write.mode("overwrite").parquet(f"{self.out_dir}/report")
-        return self.spark.read.parquet(f"{self.out_dir}/report")
+        return self.spark.read.parquet(Releases(self.spark, f"{self.out_dir}/report").publish(out.write.parquet))
 
 
 # ---------------------------------------------------------------- implicit model
 
 class ImplicitTuning:
-    """Implicit ALS tuned on validation by precision at k with training items excluded."""
+    """Implicit ALS tuned on validation by precision at k with training items excluded.
+
+    ``parallel`` is that of :class:`ExplicitTuning`.
+    """
 
     def __init__(self, spark, train_path, val_path, test_path, out_dir, ranks=RANKS, regs=REGS,
-                 iterations=IMPLICIT_ITERATIONS, k=K):
+                 iterations=IMPLICIT_ITERATIONS, k=K, parallel=1):
         S.ensure_checkpoint_dir(spark)
         self.spark, self.out_dir, self.k = spark, out_dir.rstrip("/"), k
         self.cells = [(r, g) for r in ranks for g in regs]
-        self.iterations = iterations
+        self.iterations, self.parallel = iterations, parallel
+        self.records = _records(spark, out_dir, (train_path, val_path, test_path), iterations, k)
         self.train = _read_part(spark, train_path, "train").persist()
         heldout = _read_part(spark, val_path, "validation").unionByName(_read_part(spark, test_path, "test"))
         self.index = FA.id_index(self.train).persist()
         self.interactions = FA.implicit_interactions(self.train, self.index).persist()
         self.relevant = FA.relevant_items(FA.relevant_interactions(heldout, self.index), self.index).persist()
-        self.log = TrialLog(spark, f"{self.out_dir}/trials")
+        self.log = TrialLog(spark, f"{self.records}/trials")
 
     def close(self) -> None:
         """Release the inputs persisted for the trials."""
@@ -191,11 +233,12 @@ class ImplicitTuning:
         return out, model
 
     def grid(self) -> DataFrame:
-        for rank, reg in self.cells:
-            if not self.log.done(rank, reg):
-                out, model = self.trial(rank, reg)
-                self.log.record(rank, reg, out, factors=model.factors)
-                model.factors.unpersist()
+        def run(rank: int, reg: float) -> None:
+            out, model = self.trial(rank, reg)
+            self.log.record(rank, reg, out, factors=model.factors)
+            model.factors.unpersist()
+
+        run_trials(self.spark, [cell for cell in self.cells if not self.log.done(*cell)], run, self.parallel)
         g = self.log.metrics(self.cells).select("rank", "reg", "n_users", "precision", "fit_seconds")
         return _mark_best(g, "precision")
 
@@ -224,8 +267,7 @@ class ImplicitTuning:
                 "split STRING, rank INT, reg DOUBLE, n_users BIGINT, precision DOUBLE, fit_seconds DOUBLE, is_best BOOLEAN",
             )
             out = out.unionByName(test)
-        out.write.mode("overwrite").parquet(f"{self.out_dir}/report")
-        return self.spark.read.parquet(f"{self.out_dir}/report")
+        return self.spark.read.parquet(Releases(self.spark, f"{self.out_dir}/report").publish(out.write.parquet))
 
 
 # ---------------------------------------------------------------- queries over a data folder
@@ -237,38 +279,60 @@ def _split_paths(spark, data_dir):
 
 def _explicit(spark, data_dir) -> ExplicitTuning:
     root, tr, va, te = _split_paths(spark, data_dir)
-    return ExplicitTuning(spark, tr, va, te, S.work_dir(spark, "als_tuning", root.rsplit("/", 1)[-1]))
+    return ExplicitTuning(spark, tr, va, te, S.work_dir(spark, "als_tuning", split_name(root)))
 
 
 def _implicit(spark, data_dir) -> ImplicitTuning:
     root, tr, va, te = _split_paths(spark, data_dir)
-    return ImplicitTuning(spark, tr, va, te, S.work_dir(spark, "implicit_tuning", root.rsplit("/", 1)[-1]))
+    return ImplicitTuning(spark, tr, va, te, S.work_dir(spark, "implicit_tuning", split_name(root)))
 
 
 def _train(spark, data_dir):
     return read_split(spark, prepared_split_path(spark, data_dir), "train")
 
 
-def _model_dir(spark, data_dir, name):
-    return S.work_dir(spark, "models", name, prepared_split_path(spark, data_dir).rsplit("/", 1)[-1])
+def _saved(spark: SparkSession, split_path: str, name: str) -> Releases:
+    return Releases(spark, S.work_dir(spark, "models", name, split_name(split_path)))
 
 
-def als_fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the explicit model (rank 10, reg 0.01, 30 iterations) and save its factors."""
+def fit_explicit_on(spark: SparkSession, split_path: str) -> MO.FactorModel:
+    """Fit the explicit model (rank 10, reg 0.01, 30 iterations) on a split and save its factors."""
     S.ensure_checkpoint_dir(spark)
-    model = MO.fit_explicit(_train(spark, data_dir), 10, 0.01, EXPLICIT_ITERATIONS)
-    path = _model_dir(spark, data_dir, "als")
-    model.factors.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    model = MO.fit_explicit(read_split(spark, split_path, "train"), 10, 0.01, EXPLICIT_ITERATIONS)
+    path = _saved(spark, split_path, "als").publish(model.factors.write.parquet)
+    model.factors.unpersist()
+    return MO.FactorModel(spark.read.parquet(path), 10, 0.01, model.fit_seconds)
 
 
-def _saved_explicit(spark, data_dir) -> MO.FactorModel:
-    path = _model_dir(spark, data_dir, "als")
-    if not S.path_exists(spark, path + "/_SUCCESS"):
-        als_fit_table(spark, data_dir)
+def fit_implicit_on(spark: SparkSession, split_path: str) -> MO.FactorModel:
+    """Fit the implicit model (rank 10, reg 0.01, 10 passes, seed 1004) on a split and save its factors."""
+    S.ensure_checkpoint_dir(spark)
+    train = read_split(spark, split_path, "train")
+    index = FA.id_index(train).persist()
+    model = MO.fit_implicit(FA.implicit_interactions(train, index), index, 10, 0.01, IMPLICIT_ITERATIONS)
+    path = _saved(spark, split_path, "implicit").publish(model.factors.write.parquet)
+    for df in (model.factors, index):
+        df.unpersist()
+    return MO.FactorModel(spark.read.parquet(path), 10, 0.01, model.fit_seconds)
+
+
+def fitted_model(spark: SparkSession, split_path: str, name: str) -> MO.FactorModel:
+    """The saved 'als' or 'implicit' model of a split, fitted first if there is none."""
+    path = _saved(spark, split_path, name).current()
+    if path is None:
+        return {"als": fit_explicit_on, "implicit": fit_implicit_on}[name](spark, split_path)
     return MO.FactorModel(spark.read.parquet(path), 10, 0.01, 0.0)
 
 
+def als_fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of a new explicit fit."""
+    return fit_explicit_on(spark, prepared_split_path(spark, data_dir)).factors
+
+
+def _saved_explicit(spark, data_dir) -> MO.FactorModel:
+    return fitted_model(spark, prepared_split_path(spark, data_dir), "als")
+
+
 def als_item_factors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_explicit(spark, data_dir).items()
 
@@ -279,23 +343,13 @@ def als_recommend_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implicit_fit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the implicit model (rank 10, reg 0.01, 10 passes, seed 1004) and save its factors."""
-    S.ensure_checkpoint_dir(spark)
-    train = _train(spark, data_dir)
-    index = FA.id_index(train).persist()
-    model = MO.fit_implicit(FA.implicit_interactions(train, index), index, 10, 0.01, IMPLICIT_ITERATIONS)
-    path = _model_dir(spark, data_dir, "implicit")
-    model.factors.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Factors of a new implicit fit."""
+    return fit_implicit_on(spark, prepared_split_path(spark, data_dir)).factors
 
 
 def implicit_recommend_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _model_dir(spark, data_dir, "implicit")
-    if not S.path_exists(spark, path + "/_SUCCESS"):
-        implicit_fit_table(spark, data_dir)
-    model = MO.FactorModel(spark.read.parquet(path), 10, 0.01, 0.0)
-    train = _train(spark, data_dir)
     root = prepared_split_path(spark, data_dir)
+    model, train = fitted_model(spark, root, "implicit"), read_split(spark, root, "train")
     heldout = read_split(spark, root).where(F.col("split") != "train")
     index = FA.id_index(train)
     users = FA.relevant_items(FA.relevant_interactions(heldout, index), index).select("user_id").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap import session as S
 from tastemap.functions.hashing import DEFAULT_SEED
 from tastemap.operators import split as SP
+from tastemap.sources.releases import Releases
 from tastemap.sources.tables import overwrite_parquet, read_ratings, table_path
 
 SPLIT_DEFAULTS = dict(min_item=20, min_user=20, fraction=0.5, seed=DEFAULT_SEED)
@@ -51,15 +52,24 @@ def read_split(spark: SparkSession, path: str, split: str | None = None) -> Data
 def prepared_split_path(spark: SparkSession, data_dir: str, **params) -> str:
     """Folder of the split of ``data_dir``'s ratings, written once and reused by later jobs.
 
-    The folder is named by a digest of the input files and parameters, so a
-    changed input or parameter gets its own folder and a finished split is
-    never recomputed.
+    The folder's parent is named by a digest of the input files and parameters
+    (see :func:`split_name`), so a changed input or parameter gets its own folder and
+    a finished split is never recomputed.
     """
     opts = {**SPLIT_DEFAULTS, **params}
-    out = _split_folder(spark, data_dir, opts)
-    if not S.path_exists(spark, out + "/_SUCCESS"):
-        run_split_job(spark, table_path(data_dir, "ratings"), out, **opts)
-    return out
+    return Releases(spark, _split_folder(spark, data_dir, opts)).current() or _publish_split(spark, data_dir, opts)
+
+
+def split_name(path: str) -> str:
+    """Name of a prepared split's input and parameters, the same for every rerun."""
+    return path.rstrip("/").rsplit("/", 2)[-2]
+
+
+def _publish_split(spark: SparkSession, data_dir: str, opts: dict) -> str:
+    def write(folder: str) -> None:
+        run_split_job(spark, table_path(data_dir, "ratings"), folder, **opts)
+
+    return Releases(spark, _split_folder(spark, data_dir, opts)).publish(write)
 
 
 def _split_folder(spark: SparkSession, data_dir: str, opts: dict) -> str:
@@ -78,12 +88,11 @@ def _ratings(spark, data_dir):
 
 
 def split_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the split job on ``data_dir`` (replacing earlier output) and return the written rows.
+    """Run the split job on ``data_dir`` and return the written rows.
 
-    It writes to the folder later jobs read, so they reuse this split.
+    Later jobs reuse this split; tables read from an earlier run stay readable.
     """
-    src = table_path(data_dir, "ratings")
-    return run_split_job(spark, src, _split_folder(spark, data_dir, SPLIT_DEFAULTS), **SPLIT_DEFAULTS)
+    return read_split(spark, _publish_split(spark, data_dir, SPLIT_DEFAULTS))
 
 
 def drop_null_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +116,7 @@ def sampled_user_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohorts(ratings: DataFrame) -> DataFrame:
-    return SP.split_users(SP.sampled_user_ratings(ratings))
+    return SP.split_users(SP.eligible_users(ratings))
 
 
 def split_users_table(spark: SparkSession, data_dir: str) -> DataFrame:

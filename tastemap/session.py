@@ -90,6 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [f.getPath().getName() for f in found if f.isDirectory()]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file (used as a completion marker)."""
     jvm = spark.sparkContext._jvm

@@ -10,6 +10,7 @@ dot product and ties go to the smaller item id.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tastemap import session as S
 from tastemap.operators.factors import id_index
 from tastemap.operators.scoring import top_k_scores
+from tastemap.sources.releases import stored
 
 FACTORS_SCHEMA = "kind STRING, id BIGINT, features ARRAY<FLOAT>"
 
@@ -150,16 +152,18 @@ def _solve_rows(d: int, lam: float):
     return run
 
 
-def half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: int, lam: float) -> DataFrame:
+def half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: int, lam: float, part: str | None = None) -> DataFrame:
     """Solve every ``key`` vector given fixed ``other`` vectors (one ALS half-sweep).
 
     Per key the normal equations sum_i y_i y_i^T + lam * n * I and sum_i r y_i
     are accumulated as d(d+1)/2 + d column sums (partial aggregation, so a hot
     key costs one partial row per task), then solved in batches with numpy.
+    With ``part``, ``other`` has a row for each part of its id and is joined on both.
     """
     S.ship_package(obs.sparkSession)
     y = F.col("_y")
-    joined = obs.join(other.select(F.col("id").alias(other_key), F.col("features").alias("_y")), other_key)
+    on = [other_key, part] if part else [other_key]
+    joined = obs.join(other.select(F.col("id").alias(other_key), *on[1:], F.col("features").alias("_y")), on)
     cells = [(a, b) for a in range(d) for b in range(a, d)]
     aggs = [F.sum(y[a] * y[b]).alias(f"c{j}") for j, (a, b) in enumerate(cells)]
     aggs += [F.sum(F.col("rating").cast("double") * y[j]).alias(f"b{j}") for j in range(d)]
@@ -167,6 +171,48 @@ def half_step(obs: DataFrame, key: str, other: DataFrame, other_key: str, d: int
     return sums.mapInPandas(_solve_rows(d, lam), "id BIGINT, features ARRAY<DOUBLE>")
 
 
+class BucketedRatings:
+    """Observations written twice, in buckets of users and in buckets of items.
+
+    Every half-sweep joins all of them with the vectors of one side.  From its side's
+    buckets it does so without shuffling the observations; only the vectors move.
+
+    An id with more than one in ``HOT`` of all observations is split into parts of about
+    that size, which fall into different buckets, so that a very active user is no single
+    long task.  There are fewer than ``HOT`` such ids.
+    """
+
+    HOT = 1000
+
+    def __init__(self, obs: DataFrame, buckets: int | None = None):
+        self.spark, self._names, self._parts = obs.sparkSession, [], {}
+        obs = stored(obs, "observations")
+        n = obs.count()
+        self.buckets = _blocks(buckets, n)
+        for key, other in (("user_id", "item_id"), ("item_id", "user_id")):
+            parts = F.ceil(F.col("n") * self.HOT / F.lit(max(n, 1))).cast("int").alias("parts")
+            hot = obs.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") * self.HOT > n).select(key, parts)
+            hot = F.broadcast(stored(hot, f"hot-{key}"))
+            part = F.coalesce(F.pmod(F.xxhash64(other, "rating"), F.col("parts")), F.lit(0)).cast("int")
+            name = f"ratings_by_{key}_{uuid.uuid4().hex}"
+            rows = obs.join(hot, key, "left").withColumn("part", part).drop("parts").repartition(self.buckets, key, "part")
+            rows.write.bucketBy(self.buckets, key, "part").option("path", S.fresh_dir(self.spark, name)).saveAsTable(name)
+            self._names.append(name)
+            self._parts[key] = hot, self.spark.table(name)
+
+    def solve(self, key: str, other_key: str, vectors: DataFrame, d: int, lam: float) -> DataFrame:
+        """New vectors of ``key`` from those (id, features) of ``other_key``."""
+        hot, rows = self._parts[other_key]
+        each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+        vectors = vectors.join(hot.withColumnRenamed(other_key, "id"), "id", "left").select("id", "features", each)
+        return half_step(rows, key, vectors.repartition(self.buckets, "id", "part"), other_key, d, lam, "part")
+
+    def forget(self) -> None:
+        """Drop the tables' names; their files stay readable."""
+        for name in self._names:
+            self.spark.sql(f"DROP TABLE {name}")
+
+
 def als_from_start(train: DataFrame, item_vectors: DataFrame, lam: float = 0.01, sweeps: int = 5) -> DataFrame:
     """Deterministic ALS sweeps started from given item factors.
 
@@ -179,20 +225,12 @@ def als_from_start(train: DataFrame, item_vectors: DataFrame, lam: float = 0.01,
     obs = train.select("user_id", "item_id", "rating").join(start.select(F.col("id").alias("item_id")), "item_id", "left_semi")
     row = start.select(F.max(F.size("features")).alias("d")).first()
     d = int(row.d or 0)
-    spark = train.sparkSession
-    root = S.fresh_dir(spark, "als-sweeps")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        # a written table cuts lineage and gives the next half-sweep a fresh, small plan
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    obs = saved(obs, "observations")
-    items = start.join(obs.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
-    users = None
-    for n in range(sweeps):
-        users = saved(half_step(obs, "user_id", items, "item_id", d, lam), f"users-{n:03d}")
-        items = saved(half_step(obs, "item_id", users, "user_id", d, lam), f"items-{n:03d}")
+    ratings = BucketedRatings(obs)
+    items = start
+    for _ in range(sweeps):
+        users = stored(ratings.solve("user_id", "item_id", items, d, lam), "user-sweep")
+        items = stored(ratings.solve("item_id", "user_id", users, d, lam), "item-sweep")
+    ratings.forget()
     return users.select(F.lit("user").alias("kind"), "id", "features").unionByName(
         items.select(F.lit("item").alias("kind"), "id", "features")
     )

@@ -141,6 +141,32 @@ def test_als_from_start_matches_numpy(spark):
         assert np.allclose(v, want, atol=1e-8)
 
 
+def test_a_very_active_user_is_split(spark):
+    rng = np.random.default_rng(9)
+    rows = [(0, int(i), 3.0) for i in rng.integers(0, 400, 3000)] + [(int(u), int(i), 4.0) for u, i in rng.integers(1, 400, (6000, 2))]
+    ratings = MO.BucketedRatings(spark.createDataFrame(rows, SCHEMA), buckets=16)
+    hot, by_user = ratings._parts["user_id"]
+    assert {r.user_id: r.parts for r in hot.collect()}[0] == 334
+    bucket = F.pmod(F.hash("user_id", "part"), F.lit(16))  # how tables are bucketed
+    sizes = [r.n for r in by_user.groupBy(bucket).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 3000 / 3
+    users = spark.createDataFrame([(u, [1.0, float(u % 3)]) for u in range(400)], "id BIGINT, features ARRAY<DOUBLE>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        solved = ratings.solve("item_id", "user_id", users, 2, 0.1)
+        plan = solved._jdf.queryExecution().executedPlan().toString()
+        got = {r.id: r.features for r in solved.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    side = plan[plan.index("SortMergeJoin"):]
+    assert side.index("FileScan") < side.index("Exchange")  # the ratings are joined from their buckets as they lie
+    for item in (0, 5, 399):
+        mine = [(np.array([1.0, u % 3]), r) for u, i, r in rows if i == item]
+        a = sum(np.outer(y, y) for y, _ in mine) + 0.1 * len(mine) * np.eye(2)
+        assert np.allclose(got[item], np.linalg.solve(a, sum(r * y for y, r in mine)))
+    ratings.forget()
+
+
 def test_grid_resumes_and_picks_one_best(spark, small):
     root = prepared_split_path(spark, small)
     out = S.fresh_dir(spark, "grid-test")

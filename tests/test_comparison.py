@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 
@@ -90,6 +91,46 @@ def test_a_user_without_train_rows_gets_the_popular_items(spark):
     assert found[2, "als"] == (0, 2, 0.0) and found[1, "popularity"] == (130, 1, 0.0) and len(found) == 6
 
 
+def test_backtest_scores_later_ratings(spark, odd):
+    rows = spark.read.parquet(f"{odd}/ratings.parquet").collect()
+    rows = [r for r in rows if None not in (r.item_id, r.rating, r.ts) and 0 <= r.ts < 2**31]
+    found = {(r.cutoff, r.model): r for r in C.time_backtest_table(spark, odd).collect()}
+    judged = 0
+    for cutoff in C.CUTOFFS:
+        start, end = (datetime.datetime(y, 1, 1, tzinfo=datetime.UTC).timestamp() for y in (cutoff.year, cutoff.year + 1))
+        before = [(r.user_id, r.item_id, r.rating, "train") for r in rows if r.ts < start]
+        users, items, pairs = {b[0] for b in before}, {b[1] for b in before}, {b[:2] for b in before}
+        later = [(r.user_id, r.item_id, r.rating, "later") for r in rows if start <= r.ts < end
+                 and r.user_id in users and r.item_id in items and (r.user_id, r.item_id) not in pairs]
+        relevant, _, _, lists = by_hand(before + later)
+        if relevant:
+            judged += 1
+            assert {found[cutoff, m][2:4] for m in MODELS} == {(len(before), len(relevant))}
+            assert np.allclose(found[cutoff, "popularity"][4:], np.mean([scores(lists[u], t) for (_, u), t in relevant.items()], axis=0))
+    assert judged and len(found) == 3 * judged
+
+
+def test_error_breakdown(spark, odd):
+    split = prepared_split(spark, odd).collect()
+    model = {(r.kind, r.id): np.array(r.features, dtype=float) for r in model_jobs._saved_explicit(spark, odd).factors.collect()}
+    items, users, want = {}, {}, {}
+    for r in split:
+        if r.split == "train":
+            items.setdefault(r.item_id, []).append(r.rating)
+            users[r.user_id] = users.get(r.user_id, 0) + 1
+    for r in split:
+        if r.split != "train" and r.user_id in users:
+            levels = {"rating": r.rating, "item_history": 2 ** int(math.log2(len(items[r.item_id]))), "user_history": 2 ** int(math.log2(users[r.user_id]))}
+            errors = {"als": model["user", r.user_id] @ model["item", r.item_id] - r.rating, "item_mean": np.mean(items[r.item_id]) - r.rating}
+            for trait, level in levels.items():
+                for name, error in errors.items():
+                    want.setdefault((r.split, trait, level, name), []).append(error)
+    found = {tuple(r[:4]): r[4:] for r in C.error_breakdown_table(spark, odd).collect()}
+    assert found.keys() == want.keys()
+    for key, errors in want.items():
+        assert np.allclose(found[key], (len(errors), np.mean(errors), np.sqrt(np.mean(np.square(errors)))))
+
+
 def test_fit_times_by_size(spark, odd):
     split = prepared_split(spark, odd)
     found = sorted(C.fit_time_by_size(split, (0.5, 1.0)).collect(), key=lambda r: (r.size, r.model))

@@ -68,6 +68,13 @@ def test_approx_factor_top_k_table(spark, odd):
     assert recall(spark.createDataFrame(lists), np.array(u.features.tolist()), np.array(i.features.tolist()), 100) >= 0.9
 
 
+def test_search_effort_against_recall(spark, odd):
+    rows = serving_jobs.fast_search_eval_table(spark, odd).orderBy("level").collect()
+    assert rows[0][2:5] == (1.0, 1.0, 0.0) and rows[0].speedup == 1 and len(rows) >= 4
+    shares = [r.scored_share for r in rows[1:]]
+    assert shares == sorted(shares) and all(0 <= r.recall <= 1 and 0 <= r.scored_share <= 1 for r in rows) and rows[-1].recall >= 0.9
+
+
 def test_new_users_get_the_vectors_that_numpy_solves(spark):
     rng = np.random.default_rng(5)
     items = rng.normal(size=(30, 4)).astype(np.float32)

@@ -28,7 +28,7 @@ CHUNK_CELLS = 500_000
 SCORES_SCHEMA = "user_id BIGINT, item_id BIGINT, score DOUBLE"
 
 
-def _top_rows(scores: np.ndarray, k: int, descending: bool):
+def best_cells(scores: np.ndarray, k: int, descending: bool):
     """Flat (row, column) arrays of each row's k best cells; ties go to the smaller column.
 
     Non-finite scores (removed items) never qualify.
@@ -85,7 +85,7 @@ def score_pairs(k: int, metric: str, exclude_self: bool):
                 for lo in range(0, len(users), step):
                     scores = pair_scores(left[lo : lo + step], right, metric)
                     scores[gone[lo : lo + step]] = np.nan
-                    r, c = _top_rows(scores, k, metric == "dot")
+                    r, c = best_cells(scores, k, metric == "dot")
                     yield pa.RecordBatch.from_pydict({"user_id": users[lo + r], "item_id": items[c], "score": scores[r, c]})
 
     return run

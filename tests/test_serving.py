@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tastemap import session as S
-from tastemap.operators import fast_search, new_users, segments
+from tastemap.operators import also_rated, fast_search, new_users, segments
 from tastemap.plans import ingest_jobs, serving_jobs
 from tastemap.sources.releases import Releases
 
@@ -183,3 +183,35 @@ def test_fewer_vectors_than_segments(spark):
 def test_user_segments_table(spark, odd):
     users = np.array(spark.read.parquet(f"{odd}/user_vectors.parquet").toPandas().features.tolist(), dtype=float)
     assert len(check_segments(sorted(serving_jobs.user_segments_table(spark, odd).collect()), users)) == len(users)
+
+
+def shared_raters(rows, k=10):
+    """Plain version over (user, item, rating) rows."""
+    raters = {}
+    for user, item, rating in rows:
+        if item is not None and rating is not None:
+            raters.setdefault(item, set()).add(user)
+    raters = {i: users for i, users in raters.items() if len(users) > 10}
+    out = []
+    for item, users in raters.items():
+        both = {other: len(users & theirs) for other, theirs in raters.items() if other != item and users & theirs}
+        likeness = {other: n / (len(users) + len(raters[other]) - n) for other, n in both.items()}
+        out += [(item, other, both[other], likeness[other]) for other in sorted(both, key=lambda o: (-likeness[o], o))[:k]]
+    return sorted(out)
+
+
+def test_also_rated_items_over_several_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    rows = [(int(u), int(i) * 7, 3.0) for u, i in zip(rng.integers(0, 90, 20_000), rng.zipf(1.3, 20_000) % 1300, strict=True)]
+    rows += [(1000, i * 7, 1.0) for i in range(1300)] + [(3, None, 2.0), (5, 7, None)]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating FLOAT")
+    monkeypatch.setattr(also_rated, "USERS", 30)
+    assert sorted(map(tuple, also_rated.also_rated(ratings, min_raters=10).collect())) == shared_raters(rows)
+    rare = spark.createDataFrame([(u, 40 + i, 3.0) for u in range(12) for i in range(1100)], ratings.schema)
+    assert also_rated.also_rated(rare, 3).count() == 3300
+    assert also_rated.also_rated(ratings.limit(0)).count() == 0
+
+
+def test_also_rated_items_table(spark, odd):
+    rows = [(r.user_id, r.item_id, r.rating) for r in spark.read.parquet(f"{odd}/ratings.parquet").collect()]
+    assert sorted(map(tuple, serving_jobs.also_rated_items_table(spark, odd).collect())) == shared_raters(rows)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tastemap import session as S
 from tastemap.functions.vectors import dot_const
 from tastemap.operators.ranking import top_k_per_group
-from tastemap.operators.scoring import top_k_scores
+from tastemap.operators.scoring import CHUNK_CELLS, best_cells, pair_scores, top_k_scores
+from tastemap.sources.releases import stored
 
 
 def factors_with_rating(item_vectors: DataFrame, item_means: DataFrame) -> DataFrame:
@@ -122,14 +123,15 @@ def approx_neighbors(
     z: DataFrame,
     k: int = 10,
     n_clusters: int | None = None,
-    probes: int = 8,
+    probes: int | None = None,
     chunk: int = 2000,
     seed: int = 1004,
 ) -> DataFrame:
     """Approximate k nearest items by an inverted-file search.
 
     Items are clustered with k-means; every item is compared exactly with the
-    members of its ``probes`` nearest clusters.  Work is grouped by
+    members of its ``probes`` nearest clusters (by default 8, or as many as the root of
+    their number if that is more).  Work is grouped by
     (cluster, member chunk, probe chunk), each side holding at most ``chunk``
     items, so a crowded cluster becomes several bounded groups instead of one
     oversized task.  Returned distances are exact.
@@ -142,15 +144,16 @@ def approx_neighbors(
     n = z.count()
     c = n_clusters or max(1, int(math.sqrt(n)))
     vec = z.select("item_id", "z", array_to_vector("z").alias("v"))
+    probes = min(c, probes or max(8, math.isqrt(c)))
     model = KMeans(k=c, seed=seed, maxIter=20, featuresCol="v").fit(vec)
     centers = spark.createDataFrame(
         [(i, [float(x) for x in ctr]) for i, ctr in enumerate(model.clusterCenters())],
         "item_id BIGINT, features ARRAY<DOUBLE>",
     )
     feats = z.select(F.col("item_id").alias("user_id"), F.col("z").alias("features"))
-    near = top_k_scores(feats, centers, min(probes, c), metric="l2").select(
+    near = stored(top_k_scores(feats, centers, probes, metric="l2").select(
         F.col("user_id").alias("item_id"), F.col("item_id").alias("cluster"), "pos"
-    )
+    ), "near-clusters")
     members = near.where(F.col("pos") == 1).select("item_id", "cluster")
     m_sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("m_chunks"))
     p_sizes = near.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("p_chunks"))
@@ -170,31 +173,18 @@ def approx_neighbors(
     )
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf[pdf.role == 0]
-        p = pdf[pdf.role == 1]
-        if len(m) == 0 or len(p) == 0:
-            return pd.DataFrame({"item_id": [], "neighbor_id": [], "distance": []})
-        mid = m.item_id.to_numpy(dtype=np.int64)
-        mz = np.array(m.z.tolist(), dtype=np.float64)
-        pid = p.item_id.to_numpy(dtype=np.int64)
-        pz = np.array(p.z.tolist(), dtype=np.float64)
-        out_i, out_n, out_d = [], [], []
-        step = max(1, 2_000_000 // max(1, len(mid) * mz.shape[1]))
-        for lo in range(0, len(pid), step):
-            diff = pz[lo: lo + step, None, :] - mz[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            dist[pid[lo: lo + step, None] == mid[None, :]] = np.inf
-            for r in range(dist.shape[0]):
-                order = np.lexsort((mid, dist[r]))[:k]
-                order = order[np.isfinite(dist[r][order])]
-                out_i.append(np.full(len(order), pid[lo + r]))
-                out_n.append(mid[order])
-                out_d.append(dist[r][order])
-        return pd.DataFrame({
-            "item_id": np.concatenate(out_i).astype(np.int64),
-            "neighbor_id": np.concatenate(out_n).astype(np.int64),
-            "distance": np.concatenate(out_d).astype(np.float64),
-        })
+        m, p = pdf[pdf.role == 0].sort_values("item_id"), pdf[pdf.role == 1]
+        found = [pd.DataFrame({"item_id": [], "neighbor_id": [], "distance": []})]
+        if len(m) and len(p):
+            mid, pid = m.item_id.to_numpy(dtype=np.int64), p.item_id.to_numpy(dtype=np.int64)
+            mz, pz = np.array(m.z.tolist(), dtype=np.float64), np.array(p.z.tolist(), dtype=np.float64)
+            step = max(1, CHUNK_CELLS // len(mid))
+            for lo in range(0, len(pid), step):
+                distance = pair_scores(pz[lo : lo + step], mz, "l2")
+                distance[pid[lo : lo + step, None] == mid[None, :]] = np.inf
+                row, col = best_cells(distance, k, False)
+                found.append(pd.DataFrame({"item_id": pid[lo + row], "neighbor_id": mid[col], "distance": distance[row, col]}))
+        return pd.concat(found)
 
     cand = mem.unionByName(prb).groupBy("cluster", "m_chunk", "p_chunk").applyInPandas(
         search, "item_id BIGINT, neighbor_id BIGINT, distance DOUBLE"

@@ -108,8 +108,7 @@ def compare_recommenders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = M.user_top_k(heldout, K)
     users = M.truth_sizes(truth).join(u.select("user_id"), "user_id", "left_semi")
     factor_lists = FA.exclude_seen_top_k(_judged(u, heldout), i, train, K)
-    ranking = PO.popularity_ranking(train)
-    pop_lists = FA.popularity_unseen_top_k(users.select("user_id").distinct(), ranking, train, K)
+    pop_lists = FA.popularity_unseen_top_k(users.select("user_id").distinct(), PO.item_scores(train), train, K)
     out = None
     for name, lists in (("factors", factor_lists), ("popularity", pop_lists)):
         per_user = M.per_user_scores(M.list_hits(lists, truth, K), users, K)

@@ -61,10 +61,10 @@ def test_rerun_loads_nothing_twice(spark, odd):
     root = S.fresh_dir(spark, "ingest-test")
     src = os.path.join(odd, "rating_lines.parquet")
     P.run_ingest(spark, src, f"{root}/s", f"{root}/q", f"{root}/r")
-    n1 = P.read_store(spark, f"{root}/s").count()
+    n1 = P.read_store(spark, f"{root}/s", f"{root}/r").count()
     P.run_ingest(spark, src, f"{root}/s", f"{root}/q", f"{root}/r")
-    assert P.read_store(spark, f"{root}/s").count() == n1
-    assert P.read_store(spark, f"{root}/s").groupBy("file_name", "line_no").count().where("count > 1").count() == 0
+    assert P.read_store(spark, f"{root}/s", f"{root}/r").count() == n1
+    assert P.read_store(spark, f"{root}/s", f"{root}/r").groupBy("file_name", "line_no").count().where("count > 1").count() == 0
 
 
 def test_upsert_prefers_landed_on_equal_ts(spark):

@@ -12,11 +12,12 @@ import math
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import session as S
 from tastemap.llm.common import slices, stored, text_rows
+from tastemap.operators.ranking import top_k_per_group
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -94,13 +95,35 @@ class FormatAutomaton:
                 self._fold(into, state)
 
     def log_likelihood(self, text: str) -> float:
-        """Log-probability of the text's format; what was never seen counts a thousandth."""
+        """Log-probability of the text's format, its end included; what was never seen counts a thousandth."""
         state, total = 0, 0.0
         for symbol in text.translate(_SYMBOLS):
             step = self.moves[state].get(symbol) if state is not None else None
             total += math.log(max(step[1] / self.visits[state], 1e-3)) if step else math.log(1e-3)
             state = step[0] if step else state
-        return total
+        return total + math.log(max(self.ends[state] / self.visits[state], 1e-3) if self.visits[state] else 1e-3)
+
+
+def secret_odds(value: str, kinds: dict[str, FormatAutomaton], ordinary: FormatAutomaton) -> float:
+    """Log odds that some kind of credential, and not an ordinary token, has this format."""
+    return max(a.log_likelihood(value) for a in kinds.values()) - ordinary.log_likelihood(value)
+
+
+def learn_formats(examples: dict[str, list[str]]) -> tuple[dict[str, FormatAutomaton], FormatAutomaton]:
+    """Automata of the credential kinds, and that of ordinary tokens from the unlabelled ones (``format``).
+
+    Some unlabelled tokens are secrets themselves, and many of them would teach the
+    ordinary automaton their format.  So those that a credential automaton explains
+    better are set aside and it learns again, until no more are.
+    """
+    kinds = {k: FormatAutomaton(v) for k, v in sorted(examples.items()) if k != "format"}
+    tokens = examples.get("format", [])
+    while True:
+        ordinary = FormatAutomaton(tokens)
+        left = [t for t in tokens if secret_odds(t, kinds, ordinary) <= 0] if kinds else tokens
+        if len(left) == len(tokens):
+            return kinds, ordinary
+        tokens = left
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -142,19 +165,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kind = docs.schema[id_col].dataType.simpleString()
     found = stored(text_rows(docs, id_col, text_col).mapInArrow(_candidates, f"id {kind}, base {SPAN_SQL}, loose {SPAN_SQL}"), "secret-candidates")
     values = found.select(F.explode(F.concat("base", "loose")).alias("s")).select("s.kind", "s.value").distinct()
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    # The values of a kind are cut in parts first, so that no kind lands in one task.
+    order = [F.xxhash64("value"), F.col("value")]
+    values = top_k_per_group(values.withColumn("part", F.pmod(F.xxhash64("value"), F.lit(64))), ["kind", "part"], order, MAX_EXAMPLES)
     examples: dict[str, list[str]] = {}
-    for r in values.withColumn("rank", rank).where(F.col("rank") <= MAX_EXAMPLES).collect():
+    for r in top_k_per_group(values, ["kind"], order, MAX_EXAMPLES).orderBy("kind", "pos").collect():
         examples.setdefault(r.kind, []).append(r.value)
-    ordinary = FormatAutomaton(examples.pop("format", []))
-    formats = spark.sparkContext.broadcast((ordinary, {k: FormatAutomaton(v) for k, v in sorted(examples.items())}))
+    formats = spark.sparkContext.broadcast(learn_formats(examples))
 
     def decide(batches):
-        ordinary, kinds = formats.value
+        kinds, ordinary = formats.value
         for part in batches:
             everything, covered = [], []
             for base, loose in zip(part.column("base").to_pylist(), part.column("loose").to_pylist(), strict=True):
-                added = [s for s in loose if kinds and max(a.log_likelihood(s["value"]) for a in kinds.values()) - ordinary.log_likelihood(s["value"]) >= LEAST_ODDS]
+                added = [s for s in loose if kinds and secret_odds(s["value"], kinds, ordinary) >= LEAST_ODDS]
                 spans = sorted(base + added, key=lambda s: (s["start"], (*KINDS, "format").index(s["kind"])))
                 joined: list[dict] = []
                 for s in spans:

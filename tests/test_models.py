@@ -195,8 +195,8 @@ def test_trials_of_close_settings_are_kept_apart():
 
 def test_fit_timing_covers_both_grids(spark, small, monkeypatch):
     # the tuning jobs read recorded trials, so a grid of one cell stands for the whole one
-    monkeypatch.setattr(MJ.ExplicitTuning.__init__, "__defaults__", ([2], [0.01], 2, 10))
-    monkeypatch.setattr(MJ.ImplicitTuning.__init__, "__defaults__", ([2], [0.01], 2, 10))
+    monkeypatch.setattr(MJ.ExplicitTuning.__init__, "__defaults__", ([2], [0.01], 2, 10, 1))
+    monkeypatch.setattr(MJ.ImplicitTuning.__init__, "__defaults__", ([2], [0.01], 2, 10, 1))
     rows = MJ.fit_timing_table(spark, small).collect()
     assert [r.model for r in rows] == ["als", "implicit"] and all(r.fit_seconds > 0 for r in rows)
     assert rows[0].map is not None and rows[1].map is None

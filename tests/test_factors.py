@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import assert_same, duck
@@ -66,3 +67,15 @@ def test_scorer_without_users_or_items(spark):
     assert SC.top_k_scores(none, one, 3).count() == 0
     assert SC.top_k_scores(one, none, 3).count() == 0
     assert _lists(SC.top_k_scores(one, one, 3)) == [(1, 1, 1, 1.0)]
+
+
+def test_only_final_lists_leave_a_batch():
+    rng = np.random.default_rng(5)
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("features", pa.list_(pa.float64()))]))
+    pack = lambda ids: [{"id": i, "features": rng.normal(size=4).tolist()} for i in ids]
+    rows = [(pack(range(90)), None)] + [(None, pack(range(lo, lo + 50))) for lo in range(0, 1000, 50)]
+    users, items = (pa.array(side, kind) for side in zip(*rows, strict=True))
+    removed = pa.nulls(len(rows), pa.list_(pa.struct([("user", pa.int64()), ("item", pa.int64())])))
+    part = pa.RecordBatch.from_pydict({"users": users, "items": items, "removed": removed})
+    found = list(SC.score_batches(5, "dot", False)(iter([part])))
+    assert sum(lists.num_rows for lists in found) == 90 * 5

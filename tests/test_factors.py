@@ -79,3 +79,17 @@ def test_only_final_lists_leave_a_batch():
     part = pa.RecordBatch.from_pydict({"users": users, "items": items, "removed": removed})
     found = list(SC.score_batches(5, "dot", False)(iter([part])))
     assert sum(lists.num_rows for lists in found) == 90 * 5
+
+
+@pytest.mark.parametrize("metric", ["dot", "l2"])
+def test_lists_are_exact_for_long_and_short_vectors(spark, metric):
+    rng = np.random.default_rng(6)
+    left, right = (rng.normal(size=(n, 6)) * 10.0 ** rng.integers(-6, 6, (n, 1)) for n in (40, 300))
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(left)], "user_id BIGINT, features ARRAY<DOUBLE>")
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(right)], "item_id BIGINT, features ARRAY<DOUBLE>")
+    scores = SC.pair_scores(left, right, metric)
+    wanted = []
+    for u, row in enumerate(scores):
+        best = np.lexsort((np.arange(300), -row if metric == "dot" else row))[:20]
+        wanted += [(u, n, int(i), float(row[i])) for n, i in enumerate(best, 1)]
+    assert _lists(SC.top_k_scores(users, items, 20, metric=metric, block_rows=30)) == wanted

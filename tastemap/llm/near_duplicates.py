@@ -4,15 +4,21 @@ Two small collections of hash tuples are computed per text; every pair of one
 tuple from each is a table key, so 32 hash values serve 64 tables.  Texts that
 share a key are compared on their full shingle sets, and confirmed links are
 joined into components.
+
+Sharing a key is likely for texts that are alike, but not certain.  So each set is also
+cut into so many parts that two sets alike enough must have an equal one.  Texts with an
+equal part that are not in one component yet are compared too.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from functools import cache
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,9 +33,8 @@ HASHES = 2 * TUPLES * WIDTH
 OTHERS = 5
 #: Members of a bucket that a later comparison takes at a time.
 BLOCK = 500
-#: Members outside a bucket's largest component that are compared with the whole bucket.
-#: A bucket with more is narrowed first, by this many further hash values at a time.
-APART, NARROW = 32, 4
+#: Odds of passing over a link in the last comparison: about those of two equal hashes.
+RARE = 1e-12
 #: Words of the bit map that picks the texts to compare; a word has 64 bits.
 SIEVE = 1 << 20
 #: Smallest shingle hashes that two texts are compared on before their full sets are.
@@ -95,6 +100,50 @@ def _sets(batches):
             "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
 
 
+@cache
+def _levels(percent: int) -> list[int]:
+    """Least set size of every level.  Of two sets alike enough, the larger is one level higher at most."""
+    sizes = [1]
+    while sizes[-1] < 1 << 40:
+        sizes.append(sizes[-1] * 100 // percent + 1)
+    return sizes
+
+
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's parts; two sets with a Jaccard of ``percent`` or more have one in common.
+
+    Sets of a level differ in ``most`` shingles at most, each of which changes one part.  With
+    ``most + spare + 1`` parts, more than ``spare`` stay equal.  Empty parts say little, so only
+    sets with more than ``spare`` of them have keys for these.
+    """
+    if not len(shingles):
+        return np.zeros(0, np.uint64)
+    sizes, mixed, keys = _levels(percent), _mix(shingles ^ _BASE), []
+    own = bisect_right(sizes, len(shingles)) - 1
+    for level in (own, own + 1):
+        most = 2 * (sizes[level + 1] - 1) * (100 - percent) // (100 + percent)
+        spare = most // 7
+        n = most + spare + 1
+        part = (mixed % np.uint64(n)).astype(np.int16 if n < 1 << 15 else np.int64)
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        filled, sums = part[starts], np.zeros(n, np.uint64)
+        sums[filled] = np.add.reduceat(mixed[order], starts)
+        named = _mix(sums + _mix(np.arange(n, dtype=np.uint64) * _BASE + np.uint64(level)))
+        keys.append(named if n - len(filled) > spare else named[filled])
+    return np.concatenate(keys)
+
+
+def _part_rows(percent: int):
+    def run(batches):
+        for part, texts in slices(batches):
+            keys = [part_keys(shingle_set(t), percent).view(np.int64) for t in texts]
+            yield pa.RecordBatch.from_pydict({"id": part.column("id"), "keys": pa.array(keys, pa.list_(pa.int64()))})
+
+    return run
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest id reachable over undirected edges (a, b).
 
@@ -114,18 +163,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def least_shared(percent: int, hashes: int = HASHES) -> int:
-    """Hash values that two sets with this Jaccard share in all but one case in a million."""
+def least_shared(percent: int, hashes: int = HASHES, odds: float = 1e-6) -> int:
+    """Hash values that two sets with this Jaccard share, but for a case with these odds."""
     share, fewer, below = percent / 100, 0, 0.0
     while fewer < hashes:
         below += comb(hashes, fewer) * share**fewer * (1 - share) ** (hashes - fewer)
-        if below > 1e-6:
+        if below > odds:
             break
         fewer += 1
     return fewer
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(percent: int, odds: float = 1e-6) -> Column:
     """Whether sizes and hash values of a pair (a, b) leave room for a link."""
     other = F.lit(0)
     for name in SKETCH:
@@ -133,7 +182,7 @@ def _may_link(percent: int) -> Column:
         for step in (4, 2, 1):  # gather each byte's bits in its lowest one
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
         other = other + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (other <= HASHES - least_shared(percent))
+    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (other <= HASHES - least_shared(percent, odds=odds))
 
 
 def _side(rows: DataFrame, name: str, *more: Column | str) -> DataFrame:
@@ -152,7 +201,7 @@ def _picked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.withColumn("word", word).join(F.broadcast(sieve), "word").where(F.col("bits").bitwiseAND(bit) != 0).select("id", "text")
 
 
-def _confirmed(rows: DataFrame, pairs: DataFrame, kind: str, percent: int) -> DataFrame:
+def _confirmed(rows: DataFrame, pairs: DataFrame, kind: str, percent: int, odds: float = 1e-6) -> DataFrame:
     """The pairs whose full shingle sets are alike enough.
 
     Of the smallest hashes in either set, a pair shares about as large a part as of all.
@@ -163,7 +212,7 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, kind: str, percent: int) -> Da
     heads = pairs.join(full.select(F.col("id").alias("a"), F.col("head").alias("ha")), "a").join(full.select(F.col("id").alias("b"), F.col("head").alias("hb")), "b")
     least = F.slice(F.array_sort(F.array_union("ha", "hb")), 1, HEAD)
     shared = F.size(F.array_intersect(F.array_intersect("ha", "hb"), least))
-    pairs = heads.where(shared * HEAD >= F.size(least) * least_shared(percent, HEAD)).select("a", "b")
+    pairs = heads.where(shared * HEAD >= F.size(least) * least_shared(percent, HEAD, odds)).select("a", "b")
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a").join(full.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     common = F.size(F.array_intersect("sa", "sb"))
     return stored(both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b"), "confirmed")
@@ -177,29 +226,7 @@ def _split_buckets(placed: DataFrame) -> DataFrame:
     return split.select("key", F.col("most.component").alias("main"), (F.col("m") - F.col("most.m")).alias("apart"), F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks"))
 
 
-def _narrowed(placed: DataFrame) -> DataFrame:
-    """Members of buckets with several components, after crowded buckets are split by further hash values.
-
-    Texts that are much alike agree on most values.  Which values split a bucket depends
-    on its key, so a pair that is parted in one of its buckets stays together in others.
-    What agrees on all values stays one bucket, however large.
-    """
-    values = F.flatten(F.array(*(F.transform(F.sequence(F.lit(0), F.lit(56), F.lit(8)), _byte_of(name)) for name in SKETCH)))
-    for depth in range(0, HASHES, NARROW):
-        split = stored(_split_buckets(placed), "split-buckets")
-        placed = placed.drop("main", "apart", "blocks").join(split, "key")
-        if depth == HASHES - NARROW or split.where(F.col("apart") > APART).isEmpty():
-            break
-        chosen = F.transform(F.sequence(F.lit(depth), F.lit(depth + NARROW - 1)), lambda i: F.get(values, F.pmod(F.xxhash64("key", i), F.lit(HASHES)).cast("int")))
-        placed = stored(placed.withColumn("key", F.when(F.col("apart") > APART, F.xxhash64("key", chosen)).otherwise(F.col("key"))), "narrower-buckets")
-    return placed
-
-
-def _byte_of(name: str):
-    return lambda shift: F.call_function("shiftrightunsigned", F.col(name), shift).bitwiseAND(F.lit(255))
-
-
-def _unmet_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, exact: bool) -> DataFrame:
+def _unmet_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share a bucket, may be linked and lie in different components so far.
 
     In each bucket, whoever is outside its largest component is held against all
@@ -208,17 +235,15 @@ def _unmet_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent
     placed = members.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.join(_split_buckets(placed), "key").join(sets.select("id", "n", *SKETCH), "id")
     still = stored(placed, "members-apart")
-    if not exact:
-        still = _narrowed(still)
     held = _side(still, "a", F.col("component").alias("of_a"), "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
     asking = still.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     asking = _side(asking, "b", F.col("component").alias("of_b"), "key", "block", "main")
     once = (F.col("of_a") == F.col("main")) | (F.col("a") < F.col("b"))
     same = (held.key == asking.key) & (held.block == asking.block)
-    return held.join(asking, same & (F.col("of_a") != F.col("of_b")) & once & _may_link(percent)).select("a", "b").distinct()
+    return held.join(asking, same & (F.col("of_a") != F.col("of_b")) & once & _may_link(percent, RARE)).select("a", "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, exact: bool = False) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """One row per text: id, n_shingles, component_id (smallest id reachable) and kept.
 
     Two texts are linked if 100 x shared shingles >= ``percent`` x all their
@@ -227,10 +252,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     connected member and a few picked at random, which joins groups of copies
     without pairing them out; then only members still apart are compared.
 
-    Where many members of a bucket stay apart, they are compared in narrower buckets, so
-    that the work grows with the number of texts.  This can miss a link that few buckets
-    hold; ``exact`` compares all members of every bucket instead, whose work grows with
-    the square of a bucket's size.
+    Those are looked for among texts with an equal part of their sets, which no link lacks.
     """
     spark = docs.sparkSession
     S.ship_package(spark)
@@ -254,8 +276,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     pairs = stored(met.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_link(percent)).select("a", "b"), "candidates")
     groups = connected_components(_confirmed(rows, pairs, kind, percent))
-    rest = stored(_unmet_pairs(members, sets, groups, percent, exact), "unmet-candidates")
-    late = _confirmed(rows, rest, kind, percent)
+    parts = _picked(rows, sets.select("id")).mapInArrow(_part_rows(percent), f"id {kind}, keys array<bigint>")
+    parts = parts.select("id", F.explode("keys").alias("key")).withColumn("m", F.count("*").over(Window.partitionBy("key")))
+    rest = stored(_unmet_pairs(parts.where("m > 1"), sets, groups, percent), "unmet-candidates")
+    late = _confirmed(rows, rest, kind, percent, RARE)
     if not late.isEmpty():
         label = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
         joined = late.join(label("a"), "a", "left").join(label("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))

@@ -80,6 +80,16 @@ def test_near_duplicates_inside_shared_buckets_match_brute_force(spark, monkeypa
     assert rounds[1].count() >= 30
 
 
+def test_near_duplicates_without_a_shared_bucket_are_linked(spark):
+    """These pairs are just alike enough, but differ in the hash values that the first comparison needs."""
+    texts = []
+    for name in (1759, 5321, 6624):
+        words = [f"w{name}x{i}" for i in range(104)]
+        texts += [" ".join(words), " ".join(words[:82])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=78)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_pipeline_keeps_one_of_two_texts_that_are_just_alike_enough(spark):
     base = passage(60, 200)
     texts = [base, f"{base} {passage(61, 40)}", f"{base} {passage(62, 70)}"]

@@ -93,3 +93,12 @@ def test_lists_are_exact_for_long_and_short_vectors(spark, metric):
         best = np.lexsort((np.arange(300), -row if metric == "dot" else row))[:20]
         wanted += [(u, n, int(i), float(row[i])) for n, i in enumerate(best, 1)]
     assert _lists(SC.top_k_scores(users, items, 20, metric=metric, block_rows=30)) == wanted
+
+
+def test_removed_items_in_many_blocks_make_room_for_others(spark):
+    users = spark.createDataFrame([(u, [1.0]) for u in range(70)], "user_id BIGINT, features ARRAY<FLOAT>")
+    items = spark.createDataFrame([(i, [float(i)]) for i in range(200)], "item_id BIGINT, features ARRAY<FLOAT>")
+    seen = spark.createDataFrame([(u, i) for u in range(70) for i in range(200) if (i + u) % 3 == 0], "user_id BIGINT, item_id BIGINT")
+    wanted = [(u, n, i, float(i)) for u in range(70) for n, i in enumerate([i for i in range(199, -1, -1) if (i + u) % 3][:50], 1)]
+    for batch_rows in (5, 1000):
+        assert _lists(SC.top_k_scores(users, items, 50, seen=seen, batch_rows=batch_rows, block_rows=9)) == wanted

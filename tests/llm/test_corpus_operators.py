@@ -308,3 +308,9 @@ def test_toxicity_learns_from_labels(spark, docs):
     model = toxic_passages.fit_toxicity(texts, labels)
     assert {r.doc_id for r in toxic_passages.toxic_passages(texts, model).where("score >= 0.7").collect()} == set(range(0, 200, 4))
     assert toxic_passages.toxic_passages(docs, model).where("score >= 0.7").count() == 0
+
+
+def test_pipeline_drops_a_near_copy_that_shares_no_bucket(spark):
+    words = [f"w5321x{i}" for i in range(104)]
+    rows = spark.createDataFrame([(0, " ".join(words), 1), (1, " ".join(words[:84]), 1)], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, rows, "").collect()] == [0]

@@ -10,6 +10,7 @@ from tastemap import session as S
 from tastemap.plans import comparison_jobs as C
 from tastemap.plans import item_map_jobs, model_jobs
 from tastemap.plans.splitting import prepared_split
+from tastemap.sources.releases import stored
 
 MODELS = ["als", "implicit", "popularity"]
 
@@ -69,6 +70,19 @@ def test_coverage_of_the_catalogue(spark, odd):
             assert np.allclose(row[5:], want)
 
 
+def stored_lists(spark):
+    """Lists in a small file, and the relevant items and train rows of their users."""
+    lists = stored(spark.createDataFrame([("als", 1, 1, 7)], "model string, user_id long, pos int, item_id long"), "lists-test")
+    relevant = spark.createDataFrame([("test", 1, 7)], "split string, user_id long, item_id long")
+    return lists, relevant, spark.createDataFrame([(1, 7, 4.0)], "user_id long, item_id long, rating double")
+
+
+def test_coverage_does_not_gather_lists_on_the_driver(spark, capsys):
+    lists, relevant, train = stored_lists(spark)
+    C.coverage(lists, relevant, train).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_users_without_history_stay_in(spark, odd):
     relevant, seen, _, lists = plain(spark, odd, min_user=0)
     found = C.cold_start_users_table(spark, odd).collect()

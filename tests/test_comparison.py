@@ -83,6 +83,12 @@ def test_coverage_does_not_gather_lists_on_the_driver(spark, capsys):
     assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
+def test_scoring_does_not_gather_lists_on_the_driver(spark, capsys):
+    lists, relevant, train = stored_lists(spark)
+    C.cold_start_scores(lists, relevant, train).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_users_without_history_stay_in(spark, odd):
     relevant, seen, _, lists = plain(spark, odd, min_user=0)
     found = C.cold_start_users_table(spark, odd).collect()

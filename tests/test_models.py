@@ -200,3 +200,8 @@ def test_fit_timing_covers_both_grids(spark, small, monkeypatch):
     rows = MJ.fit_timing_table(spark, small).collect()
     assert [r.model for r in rows] == ["als", "implicit"] and all(r.fit_seconds > 0 for r in rows)
     assert rows[0].map is not None and rows[1].map is None
+
+
+def test_larger_fits_do_not_send_vectors_to_more_blocks():
+    assert MO._blocks(None, 1000) == MO._blocks(None, 100_000_000) == 8
+    assert MO._blocks(None, 3_000_000_000) == 100

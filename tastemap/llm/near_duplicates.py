@@ -5,15 +5,13 @@ tuple from each is a table key, so 32 hash values serve 64 tables.  Texts that
 share a key are compared on their full shingle sets, and confirmed links are
 joined into components.
 
-Sharing a key is likely for texts that are alike, but not certain.  So each set is also
-cut into so many parts that two sets alike enough must have an equal one.  Texts with an
-equal part that are not in one component yet are compared too.
+Sharing a key is likely for texts that are alike, but not certain.  So the shingles of each
+set are also put in order, rare ones first.  Two sets alike enough must share one of their
+first few.  Texts that do and are not in one component yet are compared too.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from functools import cache
 from math import comb
 
 import numpy as np
@@ -37,6 +35,8 @@ BLOCK = 500
 RARE = 1e-12
 #: Words of the bit map that picks the texts to compare; a word has 64 bits.
 SIEVE = 1 << 20
+#: Texts in which common shingles are looked for, about.
+SAMPLE = 20_000
 #: Smallest shingle hashes that two texts are compared on before their full sets are.
 HEAD = 64
 #: One byte of every hash value, eight to a column: enough to count the shared ones.
@@ -100,46 +100,49 @@ def _sets(batches):
             "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
 
 
-@cache
-def _levels(percent: int) -> list[int]:
-    """Least set size of every level.  Of two sets alike enough, the larger is one level higher at most."""
-    sizes = [1]
-    while sizes[-1] < 1 << 40:
-        sizes.append(sizes[-1] * 100 // percent + 1)
-    return sizes
+def first_shingles(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """A set's first shingles, those in ``common`` (sorted, with ``counts``) last, and how many a smaller set needs.
+
+    A link shares ``percent`` of the larger set, so it can't lack all of that set's shingles
+    but for the rest and one more.  Of the smaller set it shares still more.  This holds for
+    any order that all sets follow; with rare shingles first, few other sets share one.
+    """
+    n = len(shingles)
+    if not n:
+        return shingles, 0
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        shingles = shingles[np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")]
+    return shingles[: n * (100 - percent) // 100 + 1], n * (100 - percent) // (100 + percent) + 1
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts; two sets with a Jaccard of ``percent`` or more have one in common.
+def _common_shingles(rows: DataFrame, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about ``SAMPLE`` texts have, sorted, and in how many.
 
-    Sets of a level differ in ``most`` shingles at most, each of which changes one part.  With
-    ``most + spare + 1`` parts, more than ``spare`` stay equal.  Empty parts say little, so only
-    sets with more than ``spare`` of them have keys for these.
+    They only decide which shingles come last, not which texts are linked.
     """
-    if not len(shingles):
-        return np.zeros(0, np.uint64)
-    sizes, mixed, keys = _levels(percent), _mix(shingles ^ _BASE), []
-    own = bisect_right(sizes, len(shingles)) - 1
-    for level in (own, own + 1):
-        most = 2 * (sizes[level + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = most // 7
-        n = most + spare + 1
-        part = (mixed % np.uint64(n)).astype(np.int16 if n < 1 << 15 else np.int64)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        filled, sums = part[starts], np.zeros(n, np.uint64)
-        sums[filled] = np.add.reduceat(mixed[order], starts)
-        named = _mix(sums + _mix(np.arange(n, dtype=np.uint64) * _BASE + np.uint64(level)))
-        keys.append(named if n - len(filled) > spare else named[filled])
-    return np.concatenate(keys)
-
-
-def _part_rows(percent: int):
+    one_in = max(1, sets.count() // SAMPLE)
+    chosen = _picked(rows, sets.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(one_in)) == 0).select("id"))
+
+    def run(batches):
+        for _, texts in slices(batches):
+            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([shingle_set(t) for t in texts]).view(np.int64)})
+
+    found = chosen.mapInArrow(run, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 2).toPandas()
+    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["n"].to_numpy(np.int64)[order]
+
+
+def _first_rows(percent: int, common):
     def run(batches):
         for part, texts in slices(batches):
-            keys = [part_keys(shingle_set(t), percent).view(np.int64) for t in texts]
-            yield pa.RecordBatch.from_pydict({"id": part.column("id"), "keys": pa.array(keys, pa.list_(pa.int64()))})
+            found = [first_shingles(shingle_set(t), percent, *common.value) for t in texts]
+            sizes = np.fromiter((len(keys) for keys, _ in found), np.int64, len(found))
+            early = [np.arange(len(keys)) < few for keys, few in found]
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column("id").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
+                "key": np.concatenate([keys for keys, _ in found]).view(np.int64), "early": np.concatenate(early)})
 
     return run
 
@@ -230,17 +233,19 @@ def _unmet_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent
     """Pairs (a, b) that share a bucket, may be linked and lie in different components so far.
 
     In each bucket, whoever is outside its largest component is held against all
-    members, in blocks; the join itself keeps only pairs that may be linked.
+    members, in blocks; the join itself keeps only pairs that may be linked.  The smaller
+    set of a pair must have the bucket's shingle ``early``.
     """
-    placed = members.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.select("key", "id", "early").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.join(_split_buckets(placed), "key").join(sets.select("id", "n", *SKETCH), "id")
     still = stored(placed, "members-apart")
-    held = _side(still, "a", F.col("component").alias("of_a"), "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    held = _side(still, "a", F.col("component").alias("of_a"), F.col("early").alias("early_a"), "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
     asking = still.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asking = _side(asking, "b", F.col("component").alias("of_b"), "key", "block", "main")
+    asking = _side(asking, "b", F.col("component").alias("of_b"), F.col("early").alias("early_b"), "key", "block", "main")
     once = (F.col("of_a") == F.col("main")) | (F.col("a") < F.col("b"))
     same = (held.key == asking.key) & (held.block == asking.block)
-    return held.join(asking, same & (F.col("of_a") != F.col("of_b")) & once & _may_link(percent, RARE)).select("a", "b").distinct()
+    early = (F.col("early_a") & (F.col("n_a") <= F.col("n_b"))) | (F.col("early_b") & (F.col("n_b") <= F.col("n_a")))
+    return held.join(asking, same & (F.col("of_a") != F.col("of_b")) & once & early & _may_link(percent, RARE)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
@@ -252,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     connected member and a few picked at random, which joins groups of copies
     without pairing them out; then only members still apart are compared.
 
-    Those are looked for among texts with an equal part of their sets, which no link lacks.
+    Those are looked for among texts that share one of their rarest shingles, which no link lacks.
     """
     spark = docs.sparkSession
     S.ship_package(spark)
@@ -276,9 +281,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     pairs = stored(met.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_link(percent)).select("a", "b"), "candidates")
     groups = connected_components(_confirmed(rows, pairs, kind, percent))
-    parts = _picked(rows, sets.select("id")).mapInArrow(_part_rows(percent), f"id {kind}, keys array<bigint>")
-    parts = parts.select("id", F.explode("keys").alias("key")).withColumn("m", F.count("*").over(Window.partitionBy("key")))
-    rest = stored(_unmet_pairs(parts.where("m > 1"), sets, groups, percent), "unmet-candidates")
+    common = spark.sparkContext.broadcast(_common_shingles(rows, sets))
+    firsts = _picked(rows, sets.select("id")).mapInArrow(_first_rows(percent, common), f"id {kind}, key bigint, early boolean")
+    firsts = firsts.withColumn("m", F.count("*").over(Window.partitionBy("key")))
+    rest = stored(_unmet_pairs(firsts.where("m > 1"), sets, groups, percent), "unmet-candidates")
     late = _confirmed(rows, rest, kind, percent, RARE)
     if not late.isEmpty():
         label = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))

@@ -90,6 +90,28 @@ def test_near_duplicates_without_a_shared_bucket_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
 
 
+def test_near_duplicates_share_an_early_shingle():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 7, 40, 300):
+        for _ in range(50):
+            one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+            other = np.unique(np.concatenate([one[rng.random(len(one)) < 0.93], rng.integers(0, 2**63, size // 20, dtype=np.uint64)]))
+            common = np.sort(rng.choice(one, len(one) // 2, replace=False))
+            small, large = sorted((one, other), key=len)
+            if 100 * len(np.intersect1d(one, other)) >= 85 * len(np.union1d(one, other)):
+                (a, early), (b, _) = (near_duplicates.first_shingles(x, 85, common, np.arange(1, len(common) + 1)) for x in (small, large))
+                assert len(np.intersect1d(a[:early], b))
+
+
+def test_near_duplicates_do_not_pair_out_texts_that_share_a_long_passage(spark, monkeypatch):
+    confirmed, compared = near_duplicates._confirmed, []
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda rows, pairs, *more: compared.append(pairs.count()) or confirmed(rows, pairs, *more))
+    texts = [(i, f"{passage(50, 900)} {passage(100 + i, 250)}") for i in range(60)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("kept").count() == 60
+    assert compared[1] < 10  # of 1770 pairs
+
+
 def test_pipeline_keeps_one_of_two_texts_that_are_just_alike_enough(spark):
     base = passage(60, 200)
     texts = [base, f"{base} {passage(61, 40)}", f"{base} {passage(62, 70)}"]

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemap import session as S
@@ -212,6 +213,27 @@ def test_also_rated_items_over_several_blocks(spark, monkeypatch):
     assert also_rated.also_rated(ratings.limit(0)).count() == 0
 
 
+def test_also_rated_items_never_join_items_with_items(spark):
+    ratings = spark.createDataFrame([(u, i, 3.0) for u in range(12) for i in range(20)], "user_id BIGINT, item_id BIGINT, rating FLOAT")
+    found = also_rated.also_rated(ratings)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 200
+
+
+@pytest.mark.parametrize("row", [7, 1000])
+def test_also_rated_items_whose_raters_come_in_pieces(monkeypatch, row):
+    rng = np.random.default_rng(5)
+    rows = sorted({(int(u), int(i)) for u, i in zip(rng.integers(0, 90, 3000), rng.zipf(1.3, 3000) % 70, strict=True)})
+    raters = {i: [u for u, other in rows if other == i] for _, i in rows}
+    raters = {i: raters[i] for i in sorted(raters) if len(raters[i]) > 10}
+    monkeypatch.setattr(also_rated, "COUNTED_RATERS", 20)
+    monkeypatch.setattr(also_rated, "COUNTED_RATINGS", 50)
+    sent = [(own, i, len(users), 0, users[lo : lo + row]) for own in (True, False) for i, users in raters.items() for lo in range(0, len(users), row)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("own", "item_id", "n", "busy", "users"), r, strict=True)) for r in sent])
+    found = pa.Table.from_batches(also_rated._compare(10)([batch.slice(0, 9), batch.slice(9)]))
+    assert sorted(tuple(r.values()) for r in found.to_pylist()) == shared_raters([(u, i, 3.0) for u, i in rows])
+
+
 def test_also_rated_items_table(spark, odd):
     rows = [(r.user_id, r.item_id, r.rating) for r in spark.read.parquet(f"{odd}/ratings.parquet").collect()]
     assert sorted(map(tuple, serving_jobs.also_rated_items_table(spark, odd).collect())) == shared_raters(rows)
